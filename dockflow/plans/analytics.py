@@ -172,3 +172,9 @@ def export_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or work_dir(spark, "hourly_weather_csv")
     export_hourly_csv(run_analytics(spark, tables_dir).hourly_weather_utilization, out)
     return read_hourly_csv(spark, out)
+
+
+def utilization_weather_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares model of utilization on the four weather measures."""
+    from dockflow.operators.regression import fit_utilization_model
+    return fit_utilization_model(spark, R.join_station_weather(*_stored(spark, tables_dir)))
