@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.session import ensure_checkpoint_dir
 from dockflow.sources import schemas
 
 INFO_COLUMNS = schemas.STATION_INFO_COLUMNS
@@ -99,6 +100,7 @@ def _components(rows: DataFrame, max_rounds: int = 50) -> DataFrame:
     two joins and a hash aggregate, and lineage is cut every round. A hash
     collision can only merge two components, which keeps the fold exact.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     edges = rows.select("id_v", "pt_v").distinct().checkpoint()
     labels = (edges.select(F.col("id_v").alias("v")).union(edges.select(F.col("pt_v").alias("v")))
               .distinct().withColumn("comp", F.col("v")).checkpoint())
@@ -136,7 +138,8 @@ def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
     def keyed(df: DataFrame, is_stored: bool) -> DataFrame:
         return df.select(*INFO_COLUMNS, F.lit(is_stored).alias("_stored"),
                          F.xxhash64(F.lit("id"), F.col("station_id")).alias("id_v"),
-                         F.xxhash64(F.lit("pt"), F.col("lat"), F.col("lon")).alias("pt_v"))
+                         # Adding 0.0 turns -0.0 into 0.0: one point, one key.
+                         F.xxhash64(F.lit("pt"), F.col("lat") + 0.0, F.col("lon") + 0.0).alias("pt_v"))
 
     rows = keyed(stored, True).unionByName(keyed(records.select(*INFO_COLUMNS), False))
     comps = _components(rows)

@@ -128,7 +128,7 @@ def reading_error(now: Column) -> Column:
     return first_failure(rules)
 
 
-def classify_readings(weather_docs: DataFrame, now=None) -> DataFrame:
+def classify_readings(weather_docs: DataFrame, now=None, distinct: bool = True) -> DataFrame:
     """Both checks of each distinct reading in one pass: requested point,
     parsed lat/lon, coordinate error, reading error and the measures
     (NULL unless the reading passes its own checks)."""
@@ -140,7 +140,7 @@ def classify_readings(weather_docs: DataFrame, now=None) -> DataFrame:
     out = with_coordinate_checks(checked)
     for m in D.MEASURES:
         out = out.withColumn(m, F.when(F.col("reading_error").isNull(), F.col(m)))
-    return out.dropDuplicates(["batch_id"])
+    return out.dropDuplicates(["batch_id"]) if distinct else out
 
 
 def validate_weather(weather_docs: DataFrame, now=None) -> DataFrame:
@@ -306,14 +306,19 @@ def document_verdicts(arrays: DataFrame, feed: str, require_last_reported: bool
             .drop(*[f"_has_{k}" for k in keys]))
 
 
+def station_verdicts(docs: DataFrame, feed: str, require_last_reported: bool = True) -> DataFrame:
+    """(feed, batch_id, accepted, error, records) of every landed station
+    document row (copies not dropped)."""
+    v = document_verdicts(D.station_arrays(docs), feed, require_last_reported)
+    return v.select(F.lit(feed).alias("feed"), "batch_id", "accepted", "error", "records")
+
+
 def reject_bad_batches(info_docs: DataFrame, status_docs: DataFrame,
                        require_last_reported: bool = True) -> DataFrame:
     """Accept or reject every distinct station document, with its first error."""
-    parts = []
-    for feed, docs in ((FEED_INFO, info_docs), (FEED_STATUS, status_docs)):
-        v = document_verdicts(D.station_arrays(docs), feed, require_last_reported)
-        parts.append(v.select(F.lit(feed).alias("feed"), "batch_id", "accepted", "error", "records"))
-    return parts[0].unionByName(parts[1]).dropDuplicates(["feed", "batch_id"])
+    return (station_verdicts(info_docs, FEED_INFO, require_last_reported)
+            .unionByName(station_verdicts(status_docs, FEED_STATUS, require_last_reported))
+            .dropDuplicates(["feed", "batch_id"]))
 
 
 def accepted_info_records(info_docs: DataFrame) -> DataFrame:
@@ -334,10 +339,10 @@ def accepted_status_records(status_docs: DataFrame, require_last_reported: bool
             .dropDuplicates(["batch_id", "seq"]))
 
 
-def weather_rejections(weather_docs: DataFrame, now=None) -> DataFrame:
+def weather_rejections(weather_docs: DataFrame, now=None, distinct: bool = True) -> DataFrame:
     """(feed, batch_id, error) of every rejected reading: its coordinate
     error, else its reading error."""
-    c = classify_readings(weather_docs, now)
+    c = classify_readings(weather_docs, now, distinct)
     err = F.coalesce(F.col("coordinate_error"), F.col("reading_error"))
     return c.where(err.isNotNull()).select(F.lit(FEED_WEATHER).alias("feed"), "batch_id",
                                            err.alias("error"))

@@ -144,7 +144,8 @@ def thinning_candidates(weather_docs: DataFrame) -> DataFrame:
 
 def thin_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cands = thinning_candidates(tables.weather_docs(spark, tables_dir))
-    return TH.thin_by_interval(cands, ["latitude", "longitude"])
+    return TH.thin_by_interval(cands, ["latitude", "longitude"]).select(
+        "batch_id", "latitude", "longitude", "received_at")
 
 
 # -- publishing -------------------------------------------------------------

@@ -92,57 +92,80 @@ def merge_parquet_job(spark: SparkSession, tables_dir: str, b: int | None = None
     return store.read()
 
 
-def ingest_station_information_job(spark: SparkSession, tables_dir: str,
-                                   store_root: str | None = None) -> DataFrame:
-    store = _store(spark, store_root, "stations_info")
+def apply_info_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
+                    docs: DataFrame) -> bool:
+    """Apply landed information documents above the high-water mark to the
+    station table; write a new version when a station was new."""
     stored, mark = current(spark, tables_dir, store)
-    recs = V.accepted_info_records(tables.info_docs(spark, tables_dir)).where(
-        F.col("batch_id") > F.lit(mark))
+    recs = V.accepted_info_records(docs).where(F.col("batch_id") > F.lit(mark))
     top = recs.agg(F.max("batch_id")).first()[0]
     if top is None:
-        return stored
+        return False
     final = M.apply_info_documents(stored, recs).checkpoint()
     if final.where("_from_record").isEmpty():
-        return stored
+        return False
     store.write(final.drop("_from_record"), int(top))
-    return store.read()
+    return True
 
 
-def ingest_station_status_job(spark: SparkSession, tables_dir: str,
-                              store_root: str | None = None) -> DataFrame:
-    store = _store(spark, store_root, "stations_status")
+def apply_status_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
+                      docs: DataFrame) -> DataFrame | None:
+    """Insert statuses of stations not yet stored from landed status documents
+    above the high-water mark; returns the appended rows (None if none)."""
     stored, mark = current(spark, tables_dir, store)
-    recs = V.accepted_status_records(tables.status_docs(spark, tables_dir)).where(
-        F.col("batch_id") > F.lit(mark))
+    recs = V.accepted_status_records(docs).where(F.col("batch_id") > F.lit(mark))
     appended = M.apply_status_documents(stored, recs).checkpoint()
     if appended.isEmpty():
-        return stored
-    top = recs.agg(F.max("batch_id")).first()[0]
+        return None
+    top = appended.agg(F.max("batch_id")).first()[0]
     store.write(stored.select(*schemas.STATION_STATUS_COLUMNS).unionByName(appended), int(top))
-    return store.read()
+    return appended
 
 
-def ingest_weather_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                       quarantine_dir: str | None = None) -> DataFrame:
-    """Validate readings (now = landing time), quarantine the rejected ones
-    with their first error, snap the rest to the stored stations and keep
-    the last-landed reading per station point."""
-    store = _store(spark, store_root, "weather_data")
+def apply_weather_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
+                       docs: DataFrame, stations: DataFrame, quarantine_dir: str) -> DataFrame | None:
+    """Validate landed readings above the high-water mark (now = landing
+    time), quarantine rejected ones with their first error, snap the rest to
+    ``stations`` and keep the last-landed reading per station point.
+    Returns the snapped readings (None when nothing was written)."""
     stored, mark = current(spark, tables_dir, store)
-    docs = tables.weather_docs(spark, tables_dir).where(F.col("batch_id") > F.lit(mark))
-    classified = V.classify_readings(docs).checkpoint()
-    rejected = classified.where(F.col("coordinate_error").isNotNull()
-                                | F.col("reading_error").isNotNull())
-    (rejected.select("batch_id", "received_at", "latitude", "longitude",
-                     F.coalesce("coordinate_error", "reading_error").alias("error"))
-     .write.mode("append").parquet(quarantine_dir or work_dir(spark, "weather_quarantine")))
-    readings = classified.where(F.col("coordinate_error").isNull()
-                                & F.col("reading_error").isNull())
-    snapped = snap_readings(readings, tables.stations_info(spark, tables_dir)).withColumn(
-        "seq", F.lit(0).cast("bigint"))
-    snapped = snapped.checkpoint()
+    classified = V.classify_readings(docs.where(F.col("batch_id") > F.lit(mark))).checkpoint()
+    bad = F.col("coordinate_error").isNotNull() | F.col("reading_error").isNotNull()
+    (classified.where(bad)
+     .select("batch_id", "received_at", "latitude", "longitude",
+             F.coalesce("coordinate_error", "reading_error").alias("error"))
+     .write.mode("append").parquet(quarantine_dir))
+    readings = classified.where(~bad)
+    snapped = snap_readings(readings, stations).withColumn("seq", F.lit(0).cast("bigint")).checkpoint()
     if snapped.isEmpty():
-        return stored
+        return None
     top = snapped.agg(F.max("batch_id")).first()[0]
     store.write(M.apply_weather_readings(stored, snapped), int(top))
-    return store.read()
+    return snapped
+
+
+def ingest_station_information_job(spark: SparkSession, tables_dir: str,
+                                   store_root: str | None = None) -> DataFrame:
+    """Merge accepted information documents, in landing order, into the
+    station table."""
+    store = _store(spark, store_root, "stations_info")
+    apply_info_docs(spark, tables_dir, store, tables.info_docs(spark, tables_dir))
+    return current(spark, tables_dir, store)[0]
+
+
+def ingest_station_status_job(spark: SparkSession, tables_dir: str,
+                              store_root: str | None = None) -> DataFrame:
+    """Insert statuses of stations not yet stored; first batch wins."""
+    store = _store(spark, store_root, "stations_status")
+    apply_status_docs(spark, tables_dir, store, tables.status_docs(spark, tables_dir))
+    return current(spark, tables_dir, store)[0]
+
+
+def ingest_weather_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Validate, snap to the stored stations and merge landed readings."""
+    store = _store(spark, store_root, "weather_data")
+    apply_weather_docs(spark, tables_dir, store, tables.weather_docs(spark, tables_dir),
+                       tables.stations_info(spark, tables_dir),
+                       quarantine_dir or work_dir(spark, "weather_quarantine"))
+    return current(spark, tables_dir, store)[0]

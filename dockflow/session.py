@@ -37,19 +37,26 @@ def build_session(master: str | None = None, app_name: str = "dockflow",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    found = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    Read from ``spark.checkpoint.dir`` or the SparkContext checkpoint
+    directory. When the session names neither, the folder ``_dockflow`` under
+    the session's warehouse directory (a location the cluster configures for
+    table data) is used and registered as the checkpoint directory.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach.")
+        found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_dockflow"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
+    return shared_dir(spark)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job under the shared folder."""
     return f"{shared_dir(spark)}/dockflow/{purpose}/{uuid.uuid4().hex[:12]}"

@@ -48,3 +48,22 @@ def stations_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weather_data")
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one landed table as a stream with its declared schema.
+
+    A table stored as a folder of Parquet files streams from that folder; a
+    table stored as a single file streams from its parent folder, filtered to
+    that file name.
+    """
+    from dockflow.sources.store import is_dir
+
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schemas.ALL_TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
