@@ -192,23 +192,33 @@ class _TypedColumns:
         return D.coordinate(n)
 
 
-class _RecordVariant:
-    """Field access on a record variant, for use inside higher-order functions."""
+class _StagedElement:
+    """Field access on an element of a staged record array, whose fields are
+    the raw variant ``<key>`` and its ``schema_of_variant`` text ``<key>__s``
+    (each computed once per element)."""
 
-    def __init__(self, r: Column):
-        self.r = r
+    def __init__(self, e: Column):
+        self.e = e
 
     def kind(self, n: str) -> Column:
-        return J.kind(J.get(self.r, f"$.{n}"))
+        v, t = self.e[n], self.e[f"{n}__s"]
+        return (F.when(v.isNull(), F.lit("absent"))
+                .when(t == "VOID", F.lit("null"))
+                .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+                .when(t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit("number"))
+                .when(t == "STRING", F.lit("string"))
+                .otherwise(F.lit("other")))
 
     def int(self, n: str) -> Column:
-        return J.as_bigint(J.get(self.r, f"$.{n}"))
+        return F.when(self.kind(n) == "integer", F.try_variant_get(self.e[n], "$", "bigint"))
 
     def str(self, n: str) -> Column:
-        return J.as_string(J.get(self.r, f"$.{n}"))
+        return F.when(self.kind(n) == "string", F.try_variant_get(self.e[n], "$", "string"))
 
     def coord(self, n: str) -> Column:
-        return J.as_coordinate(J.get(self.r, f"$.{n}"))
+        k = self.kind(n)
+        return (F.when(k.isin("integer", "number"), F.try_variant_get(self.e[n], "$", "double"))
+                .when(k == "string", numeric_text_to_double(F.try_variant_get(self.e[n], "$", "string"))))
 
 
 def _station_id_ok(f) -> Column:
@@ -258,25 +268,13 @@ def _presence(keys: list[str]) -> dict[str, Column]:
 
 def validate_station_info(info_docs: DataFrame) -> DataFrame:
     """Classify every station record of every distinct information document."""
-    flags = [f"_has_{k}" for k in D.INFO_KEYS]
-    arrays = _with_key_presence(D.station_arrays(info_docs), D.INFO_KEYS)
-    recs = D.explode_records(arrays, *flags)
-    typed = D.typed_records(recs, D.INFO_KEYS, ["batch_id", "seq", *flags])
-    return (typed.select("batch_id", "seq", *D.info_columns(),
-                         info_record_error(_TypedColumns(), _presence(D.INFO_KEYS)).alias("error"))
+    return (classified_info_records(info_docs).drop("received_at")
             .dropDuplicates(["batch_id", "seq"]))
 
 
 def validate_station_status(status_docs: DataFrame, require_last_reported: bool = True) -> DataFrame:
     """Classify every status record of every distinct status document."""
-    keys = D.STATUS_KEYS
-    flags = [f"_has_{k}" for k in keys]
-    arrays = _with_key_presence(D.station_arrays(status_docs), keys)
-    recs = D.explode_records(arrays, *flags)
-    typed = D.typed_records(recs, keys, ["batch_id", "seq", *flags])
-    return (typed.select("batch_id", "seq", *D.status_columns(),
-                         status_record_error(_TypedColumns(), _presence(keys),
-                                             require_last_reported).alias("error"))
+    return (classified_status_records(status_docs, require_last_reported).drop("received_at")
             .dropDuplicates(["batch_id", "seq"]))
 
 
@@ -284,26 +282,34 @@ def document_verdicts(arrays: DataFrame, feed: str, require_last_reported: bool
     """Add ``records``, ``error`` and ``accepted`` to station document arrays.
 
     ``error`` is ``malformed`` without a record list, ``empty`` for an empty
-    one, else the error of the lowest-position bad record, else NULL.
+    one, else the error of the lowest-position bad record, else NULL. The
+    record array is transformed in three stages (raw values, their JSON
+    types, the rules), so each value is extracted and inspected once.
     """
     keys = D.INFO_KEYS if feed == FEED_INFO else D.STATUS_KEYS
     arrays = _with_key_presence(arrays, keys)
     present = _presence(keys)
 
-    def rec_error(r: Column) -> Column:
+    def rec_error(e: Column) -> Column:
+        f = _StagedElement(e)
         if feed == FEED_INFO:
-            return info_record_error(_RecordVariant(r), present)
-        return status_record_error(_RecordVariant(r), present, require_last_reported)
+            return info_record_error(f, present)
+        return status_record_error(f, present, require_last_reported)
 
     st = F.col("stations")
-    first_bad = F.get(F.filter(F.transform(st, rec_error), lambda e: e.isNotNull()), 0)
+    raw = F.transform(st, lambda r: F.struct(*[J.get(r, f"$.{k}").alias(k) for k in keys]))
+    staged = arrays.withColumn("_raw", raw).withColumn("_typed", F.transform(
+        F.col("_raw"), lambda e: F.struct(*[e[k].alias(k) for k in keys],
+                                          *[F.schema_of_variant(e[k]).alias(f"{k}__s") for k in keys])))
+    errors = F.transform(F.col("_typed"), rec_error)
+    first_bad = F.get(F.filter(errors, lambda x: x.isNotNull()), 0)
     error = (F.when(st.isNull(), F.lit("malformed"))
              .when(F.size(st) == 0, F.lit("empty"))
              .otherwise(first_bad))
-    return (arrays.withColumn("records", F.when(st.isNull(), F.lit(0)).otherwise(F.size(st)).cast("bigint"))
+    return (staged.withColumn("records", F.when(st.isNull(), F.lit(0)).otherwise(F.size(st)).cast("bigint"))
             .withColumn("error", error)
             .withColumn("accepted", F.col("error").isNull())
-            .drop(*[f"_has_{k}" for k in keys]))
+            .drop("_raw", "_typed", *[f"_has_{k}" for k in keys]))
 
 
 def station_verdicts(docs: DataFrame, feed: str, require_last_reported: bool = True) -> DataFrame:
@@ -321,22 +327,49 @@ def reject_bad_batches(info_docs: DataFrame, status_docs: DataFrame,
             .dropDuplicates(["feed", "batch_id"]))
 
 
+def classified_info_records(info_docs: DataFrame) -> DataFrame:
+    """Typed information records with their error and fetch time (copies of
+    a document not yet dropped)."""
+    flags = [f"_has_{k}" for k in D.INFO_KEYS]
+    arrays = _with_key_presence(D.station_arrays(info_docs), D.INFO_KEYS)
+    recs = D.explode_records(arrays, *flags)
+    typed = D.typed_records(recs, D.INFO_KEYS, ["batch_id", "seq", "received_at", *flags])
+    return typed.select("batch_id", "seq", "received_at", *D.info_columns(),
+                        info_record_error(_TypedColumns(), _presence(D.INFO_KEYS)).alias("error"))
+
+
+def classified_status_records(status_docs: DataFrame, require_last_reported: bool = True) -> DataFrame:
+    """Typed status records with their error and fetch time (copies of a
+    document not yet dropped)."""
+    keys = D.STATUS_KEYS
+    flags = [f"_has_{k}" for k in keys]
+    arrays = _with_key_presence(D.station_arrays(status_docs), keys)
+    recs = D.explode_records(arrays, *flags)
+    typed = D.typed_records(recs, keys, ["batch_id", "seq", "received_at", *flags])
+    return typed.select("batch_id", "seq", "received_at", *D.status_columns(),
+                        status_record_error(_TypedColumns(), _presence(keys),
+                                            require_last_reported).alias("error"))
+
+
+def _records_of_accepted(classified: DataFrame) -> DataFrame:
+    """Records of documents without a bad record, each document once.
+
+    The documents with a bad record are a small key set; the anti-join on
+    ``batch_id`` drops their records without regrouping the others.
+    """
+    bad = classified.where(F.col("error").isNotNull()).select("batch_id").distinct()
+    return (classified.join(bad, "batch_id", "left_anti").drop("error")
+            .dropDuplicates(["batch_id", "seq"]))
+
+
 def accepted_info_records(info_docs: DataFrame) -> DataFrame:
     """Typed records of accepted information documents, each document once."""
-    arrays = document_verdicts(D.station_arrays(info_docs), FEED_INFO).where("accepted")
-    typed = D.typed_records(D.explode_records(arrays), D.INFO_KEYS, ["batch_id", "seq", "received_at"])
-    return (typed.select("batch_id", "seq", "received_at", *D.info_columns())
-            .dropDuplicates(["batch_id", "seq"]))
+    return _records_of_accepted(classified_info_records(info_docs))
 
 
 def accepted_status_records(status_docs: DataFrame, require_last_reported: bool = True) -> DataFrame:
     """Typed records of accepted status documents, each document once."""
-    arrays = document_verdicts(D.station_arrays(status_docs), FEED_STATUS,
-                               require_last_reported).where("accepted")
-    typed = D.typed_records(D.explode_records(arrays), D.STATUS_KEYS,
-                            ["batch_id", "seq", "received_at"])
-    return (typed.select("batch_id", "seq", "received_at", *D.status_columns())
-            .dropDuplicates(["batch_id", "seq"]))
+    return _records_of_accepted(classified_status_records(status_docs, require_last_reported))
 
 
 def weather_rejections(weather_docs: DataFrame, now=None, distinct: bool = True) -> DataFrame:
