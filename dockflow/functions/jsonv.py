@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow.functions.text import numeric_text_to_double
 
@@ -130,3 +131,22 @@ def has_key(records: Column, key: str) -> Column:
 def to_json_text(x: Column) -> Column:
     """Serialize a variant back to JSON text (absent stays SQL NULL)."""
     return F.to_json(x)
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` is true, for conditions on values
+    computed from parsed payloads.
+
+    A plain filter would be pushed below the staged projections with every
+    computed column substituted by its expression, so the payload would be
+    parsed again for each reference in the predicate. Expressed as the
+    explode of a zero-or-one element array, the condition is evaluated once,
+    on the computed columns, after the parse.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    kept = F.when(condition, F.array(row)).otherwise(F.array().cast(T.ArrayType(row_type(df))))
+    return df.select(F.explode(kept).alias("_row")).select("_row.*")
+
+
+def row_type(df: DataFrame):
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])

@@ -42,7 +42,8 @@ def station_arrays(docs: DataFrame, *carry: str) -> DataFrame:
 
 def explode_records(arrays: DataFrame, *carry: str) -> DataFrame:
     """One row per list element: ``seq`` (0-based position) and ``r`` (variant)."""
-    return (arrays.where(F.col("stations").isNotNull())
+    # posexplode gives no row for a NULL list, so no filter is needed.
+    return (arrays
             .select("batch_id", "received_at", *carry,
                     F.posexplode("stations").alias("seq", "r"))
             .withColumn("seq", F.col("seq").cast("bigint")))
@@ -151,7 +152,7 @@ def decode_weather(weather_docs: DataFrame) -> DataFrame:
     """One typed reading per distinct weather document whose payload is a
     JSON object, stamped with its fetch time; values are not range-checked."""
     values = measure_values()
-    return (typed_weather(weather_docs).where("is_object")
+    return (J.keep_rows(typed_weather(weather_docs), F.col("is_object"))
             .select("batch_id", "latitude", "longitude",
                     *[values[m].alias(m) for m in MEASURES],
                     F.col("received_at").alias("timestamp"))

@@ -94,7 +94,7 @@ def valid_points(weather_docs: DataFrame) -> DataFrame:
     latitude, longitude and the parsed lat, lon."""
     checked = with_coordinate_checks(
         weather_docs.select("batch_id", "received_at", "latitude", "longitude"))
-    return (checked.where(F.col("coordinate_error").isNull())
+    return (J.keep_rows(checked, F.col("coordinate_error").isNull())
             .select("batch_id", "received_at", "latitude", "longitude", "lat", "lon")
             .dropDuplicates(["batch_id"]))
 
@@ -159,8 +159,8 @@ def validate_weather(weather_docs: DataFrame, now=None) -> DataFrame:
 
 def valid_readings(weather_docs: DataFrame, now=None) -> DataFrame:
     """Readings that pass both checks."""
-    return (classify_readings(weather_docs, now)
-            .where(F.col("coordinate_error").isNull() & F.col("reading_error").isNull())
+    c = classify_readings(weather_docs, now)
+    return (J.keep_rows(c, F.col("coordinate_error").isNull() & F.col("reading_error").isNull())
             .drop("coordinate_error", "reading_error"))
 
 
@@ -357,7 +357,8 @@ def _records_of_accepted(classified: DataFrame) -> DataFrame:
     The documents with a bad record are a small key set; the anti-join on
     ``batch_id`` drops their records without regrouping the others.
     """
-    bad = classified.where(F.col("error").isNotNull()).select("batch_id").distinct()
+    bad = J.keep_rows(classified.select("batch_id", "error"), F.col("error").isNotNull()) \
+        .select("batch_id").distinct()
     return (classified.join(bad, "batch_id", "left_anti").drop("error")
             .dropDuplicates(["batch_id", "seq"]))
 
@@ -377,8 +378,9 @@ def weather_rejections(weather_docs: DataFrame, now=None, distinct: bool = True)
     error, else its reading error."""
     c = classify_readings(weather_docs, now, distinct)
     err = F.coalesce(F.col("coordinate_error"), F.col("reading_error"))
-    return c.where(err.isNotNull()).select(F.lit(FEED_WEATHER).alias("feed"), "batch_id",
-                                           err.alias("error"))
+    rejected = c.select("batch_id", err.alias("error"))
+    return J.keep_rows(rejected, F.col("error").isNotNull()).select(
+        F.lit(FEED_WEATHER).alias("feed"), "batch_id", "error")
 
 
 def rejection_summary(info_docs: DataFrame, status_docs: DataFrame, weather_docs: DataFrame,

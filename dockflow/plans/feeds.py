@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.functions.jsonv import keep_rows
 from dockflow.operators import decode as D
 from dockflow.operators import history as H
 from dockflow.operators import publish as P
@@ -137,7 +138,7 @@ def thinning_candidates(weather_docs: DataFrame) -> DataFrame:
     checked = V.with_coordinate_checks(
         weather_docs.select("batch_id", "received_at", "latitude", "longitude"))
     err = F.col("coordinate_error")
-    return (checked.where(err.isNull() | err.startswith("range:"))
+    return (keep_rows(checked, err.isNull() | err.startswith("range:"))
             .select("batch_id", "received_at", "latitude", "longitude")
             .dropDuplicates(["batch_id"]))
 
