@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.operators.grouped import complete_groups, group_bounds
 from dockflow.session import ensure_checkpoint_dir
 from dockflow.sources import schemas
 
@@ -129,8 +130,10 @@ def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
     whose vertices are station ids and points and whose edges are the stored
     rows and records: a station can only ever occupy points it is listed at,
     and only stations listed at a point can evict each other. Components are
-    found with joins, then each is folded in one grouped task
-    (``applyInPandas``); a component is usually one station at one point.
+    found with joins; components that receive no record pass through, and
+    the others are folded in tasks that each take many whole components
+    (``mapInPandas`` over partitions sorted by component). A component is
+    usually one station at one point.
 
     Returns the final table with ``_from_record`` (true for rows that came
     from ``records``); the table changed iff any such row is present.
@@ -143,9 +146,20 @@ def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
 
     rows = keyed(stored, True).unionByName(keyed(records.select(*INFO_COLUMNS), False))
     comps = _components(rows)
-    tagged = rows.join(comps.withColumnRenamed("v", "id_v"), "id_v")
-    return tagged.groupBy("comp").applyInPandas(
-        lambda pdf: _fold_component(pdf), schema=_FOLD_SCHEMA)
+    tagged = rows.join(comps.withColumnRenamed("v", "id_v"), "id_v").checkpoint()
+    # Components without incoming records keep their stored rows as they are.
+    touched = tagged.where(~F.col("_stored")).select("comp").distinct()
+    unchanged = (tagged.join(touched, "comp", "left_anti")
+                 .select(*INFO_COLUMNS, F.lit(False).alias("_from_record")))
+    to_fold = (tagged.join(touched, "comp", "left_semi")
+               .repartition("comp").sortWithinPartitions("comp"))
+
+    def fold(batches):
+        for pdf in complete_groups(batches, ["comp"]):
+            parts = [_fold_component(pdf.iloc[lo:hi]) for lo, hi in group_bounds(pdf, ["comp"])]
+            yield pd.concat(parts, ignore_index=True)
+
+    return unchanged.unionByName(to_fold.mapInPandas(fold, schema=_FOLD_SCHEMA))
 
 
 # -- station status ---------------------------------------------------------

@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.operators.grouped import complete_groups, group_bounds
+
 CACHE_SECONDS = 300.0
 
 
@@ -56,37 +58,6 @@ def _chain(t: np.ndarray, start: int, interval: float) -> list[int]:
     return kept
 
 
-def _complete_groups(batches, keys: list[str]):
-    """Re-cut a stream of pandas batches, sorted by ``keys``, into frames that
-    each hold whole groups only (a group may straddle two batches)."""
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-            carry = None
-        if pdf.empty:
-            continue
-        last = pdf[keys].iloc[-1]
-        in_last = (pdf[keys] == last).all(axis=1).to_numpy()
-        cut = int(np.argmax(in_last))
-        if cut > 0:
-            yield pdf.iloc[:cut].reset_index(drop=True)
-        carry = pdf.iloc[cut:].reset_index(drop=True)
-    if carry is not None and not carry.empty:
-        yield carry
-
-
-def _group_bounds(pdf: pd.DataFrame, keys: list[str]) -> list[tuple[int, int]]:
-    change = np.zeros(len(pdf), dtype=bool)
-    change[0] = True
-    for k in keys:
-        col = pdf[k].to_numpy()
-        change[1:] |= col[1:] != col[:-1]
-    starts = np.flatnonzero(change)
-    ends = np.append(starts[1:], len(pdf))
-    return list(zip(starts.tolist(), ends.tolist()))
-
-
 def thin_by_interval(df: DataFrame, keys: list[str], time_col: str = "received_at",
                      tie_col: str = "batch_id", interval: float = CACHE_SECONDS,
                      block_seconds: float = 3600.0) -> DataFrame:
@@ -114,9 +85,9 @@ def thin_by_interval(df: DataFrame, keys: list[str], time_col: str = "received_a
         T.StructField("upper", T.DoubleType()), T.StructField("exit", T.DoubleType())])
 
     def summarize(batches):
-        for pdf in _complete_groups(batches, kb):
+        for pdf in complete_groups(batches, kb):
             t_all = pdf["_t"].to_numpy(dtype="float64")
-            bounds = np.array(_group_bounds(pdf, kb)).reshape(-1, 2)
+            bounds = np.array(group_bounds(pdf, kb)).reshape(-1, 2)
             single = (bounds[:, 1] - bounds[:, 0]) == 1
             # A one-row block keeps its row for any threshold up to its time.
             first = bounds[single, 0]
@@ -152,11 +123,11 @@ def thin_by_interval(df: DataFrame, keys: list[str], time_col: str = "received_a
         T.StructField("threshold", T.DoubleType())])
 
     def thread(batches):
-        for pdf in _complete_groups(batches, ["_k"]):
+        for pdf in complete_groups(batches, ["_k"]):
             uppers_all = pdf["upper"].to_numpy(dtype="float64")
             exits_all = pdf["exit"].to_numpy(dtype="float64")
             blocks_all = pdf["_block"].to_numpy()
-            bounds = np.array(_group_bounds(pdf, ["_k"])).reshape(-1, 2)
+            bounds = np.array(group_bounds(pdf, ["_k"])).reshape(-1, 2)
             single = (bounds[:, 1] - bounds[:, 0]) == 1
             # A key with one block and one range starts from nothing kept.
             first = bounds[single, 0]
@@ -188,10 +159,10 @@ def thin_by_interval(df: DataFrame, keys: list[str], time_col: str = "received_a
                                 T.StructField("_tie", df.schema[tie_col].dataType)])
 
     def replay(batches):
-        for pdf in _complete_groups(batches, kb):
+        for pdf in complete_groups(batches, kb):
             t_all = pdf["_t"].to_numpy(dtype="float64")
             thresholds = pdf["threshold"].to_numpy(dtype="float64")
-            bounds = np.array(_group_bounds(pdf, kb)).reshape(-1, 2)
+            bounds = np.array(group_bounds(pdf, kb)).reshape(-1, 2)
             single = (bounds[:, 1] - bounds[:, 0]) == 1
             first = bounds[single, 0]
             rows = [first[thresholds[first] <= t_all[first]]]
