@@ -210,3 +210,23 @@ def station_service_publish_job(spark: SparkSession, tables_dir: str,
     msgs = (P.station_messages(info, P.TOPIC_INFO).select("topic", "value")
             .unionByName(P.station_messages(status, P.TOPIC_STATUS).select("topic", "value")))
     return _publish_and_read(spark, msgs, sink, "station_service")
+
+
+# -- monitoring -------------------------------------------------------------
+
+def feed_landing_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing delay per feed and day, to watch documents that land late."""
+    from dockflow.operators.monitoring import landing_delays
+    return landing_delays({
+        "discovery": tables.discovery_docs(spark, tables_dir),
+        V.FEED_INFO: tables.info_docs(spark, tables_dir),
+        V.FEED_STATUS: tables.status_docs(spark, tables_dir),
+        V.FEED_WEATHER: tables.weather_docs(spark, tables_dir),
+    })
+
+
+def station_capacity_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose name, coordinates or capacity changed between the
+    accepted information documents that list them."""
+    from dockflow.operators.monitoring import station_changes
+    return station_changes(V.accepted_info_records(tables.info_docs(spark, tables_dir)))

@@ -160,3 +160,29 @@ def test_hourly_city_utilization_sql(spark, sf001):
     expected = sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in res.fetchall())
     got = rows_of(feeds.hourly_city_utilization_job(spark, sf001))
     assert_same_rows(got, expected)
+
+
+def test_station_changes_between_documents(spark):
+    from dockflow.operators.monitoring import station_changes
+    recs = spark.createDataFrame([
+        (1, 0, 0.0, "a", "A", 1.0, 1.0, 10), (1, 1, 0.0, "b", "B", 2.0, 2.0, 5),
+        (1, 2, 0.0, "b", "B-late", 2.0, 2.0, 5),      # repeated in a document: first position wins
+        (2, 0, 0.0, "a", "A", 1.0, 1.0, 12), (2, 1, 0.0, "b", "B", 2.0, 2.0, 5),
+        (3, 0, 0.0, "b", None, 2.0, 2.5, 5), (3, 1, 0.0, "c", "C", 3.0, 3.0, 1)],
+        "batch_id long, seq long, received_at double, station_id string, name string, "
+        "lat double, lon double, capacity long")
+    got = sorted((r.station_id, r.batch_id, r.previous_batch_id, r.previous_capacity, r.capacity,
+                  r.previous_name, r.name) for r in station_changes(recs).collect())
+    assert got == [("a", 2, 1, 10, 12, "A", "A"), ("b", 3, 2, 5, 5, "B", None)]
+
+
+def test_landing_delays(spark):
+    from dockflow.operators.monitoring import landing_delays
+    from dockflow.functions.clock import LANDING_EPOCH
+    landed = [(int(round(s * 1e6)) * 1024, LANDING_EPOCH + s - d, None, None, None)
+              for s, d in [(10.0, 1.0), (20.0, 3.0), (30.0, 4000.0), (30.0, 4000.0)]]
+    docs = spark.createDataFrame(landed, schemas.WEATHER_DOCS)
+    row = landing_delays({"weather": docs}).first()
+    assert (row.feed, row.documents, row.late_documents) == ("weather", 3, 1)
+    assert row.max_delay == pytest.approx(4000.0, abs=1e-3)
+    assert row.p50_delay == pytest.approx(3.0, abs=1e-3)
