@@ -51,14 +51,17 @@ def nearest_station_bounded_job(spark: SparkSession, tables_dir: str) -> DataFra
                                      tables.stations_info(spark, tables_dir))
 
 
-def snap_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def snap_readings(readings: DataFrame, stations: DataFrame,
+                  points: DataFrame | None = None) -> DataFrame:
     """Label valid readings with their nearest station's exact coordinates.
 
-    The nearest station is searched once per distinct requested point, then
-    joined back to the readings; a point holding a large share of readings is
-    handled by adaptive execution's skew-join splitting.
+    The nearest station is searched once per distinct requested point
+    (``points``, by default those of ``readings``; any superset gives the same
+    result), then joined back to the readings; a point holding a large share
+    of readings is handled by adaptive execution's skew-join splitting.
     """
-    near = N.nearest_station(readings.select("lat", "lon").distinct(), stations)
+    pts = (points if points is not None else readings).select("lat", "lon").distinct()
+    near = N.nearest_station(pts, stations)
     return readings.join(near, ["lat", "lon"], "inner").select(
         "batch_id", "temperature", "precipitation", "wind_speed", "clouds",
         F.col("received_at").alias("timestamp"),
@@ -67,8 +70,10 @@ def snap_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def snap_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = V.valid_readings(tables.weather_docs(spark, tables_dir))
-    return snap_readings(readings, tables.stations_info(spark, tables_dir))
+    docs = tables.weather_docs(spark, tables_dir)
+    # Points come from the coordinate check alone, which reads no payload.
+    return snap_readings(V.valid_readings(docs), tables.stations_info(spark, tables_dir),
+                         points=V.valid_points(docs))
 
 
 # -- merges -----------------------------------------------------------------
