@@ -65,6 +65,51 @@ def test_grid_nearest_equals_brute_force(spark):
     assert got[(stations[3][2], stations[3][3])][0] == "s3"  # lower (batch_id, seq) wins the tie
 
 
+def test_far_points_descend_to_the_exact_nearest(spark):
+    # Stations in one city and a few far away; points over the whole globe,
+    # most of them farther than the grid reaches, so the cube-tree descent
+    # answers them.
+    rng = random.Random(11)
+    stations = [(f"c{i}", f"C{i}", 45.0 + rng.random() * 0.2, 7.0 + rng.random() * 0.2, 3, 1, i)
+                for i in range(300)]
+    stations += [("dup_a", "A", -33.9, 151.2, 1, 2, 0), ("dup_b", "B", -33.9, 151.2, 1, 1, 5),
+                 ("pole", "P", -89.5, 45.0, 1, 2, 1), ("date", "D", 10.0, -179.99, 1, 2, 2)]
+    points = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(300)]
+    points += [(90.0, 0.0), (-90.0, 0.0), (10.0, 179.99), (-33.9, 151.2), (0.0, 0.0),
+               (45.1, 7.1), (-45.0, -173.0)]
+    st = spark.createDataFrame(stations, schemas.STATIONS_INFO)
+    pts = spark.createDataFrame(points, "lat double, lon double")
+    got = {(r.lat, r.lon): (r.station_id, r.distance_km)
+           for r in N.nearest_station(pts, st).collect()}
+    expected = brute_nearest(points, stations)
+    assert set(got) == set(expected)
+    by_id = {s[0]: s for s in stations}
+    for key, (sid, dist) in got.items():
+        d_want = py_haversine(*key, by_id[expected[key]][2], by_id[expected[key]][3])
+        assert abs(dist - d_want) < 1e-9
+        assert sid == expected[key] or by_id[sid][2:4] != by_id[expected[key]][2:4]
+    assert got[(-33.9, 151.2)][0] == "dup_b"  # same point: lower batch_id wins
+
+
+def test_descent_alone_equals_brute_force(spark):
+    rng = random.Random(5)
+    stations = [(f"s{i}", "S", rng.uniform(-90, 90), rng.uniform(-180, 180), 1, 0, i)
+                for i in range(120)]
+    stations += [(f"t{i}", "T", 51.5 + rng.random() * 0.05, -0.1 + rng.random() * 0.05, 1, 0, 200 + i)
+                 for i in range(80)]
+    points = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(150)]
+    points += [(51.52, -0.08), (stations[0][2], stations[0][3])]
+    st = spark.createDataFrame(stations, schemas.STATIONS_INFO)
+    pts = spark.createDataFrame(points, "lat double, lon double")
+    # No grid levels: every point goes through the descent.
+    got = {(r.lat, r.lon): r.distance_km for r in N.nearest_station(pts, st, levels=()).collect()}
+    expected = brute_nearest(points, stations)
+    by_id = {s[0]: s for s in stations}
+    assert set(got) == set(expected)
+    for key, dist in got.items():
+        assert abs(dist - py_haversine(*key, *by_id[expected[key]][2:4])) < 1e-9
+
+
 def test_nearest_with_no_stations_is_empty(spark):
     st = spark.createDataFrame([], schemas.STATIONS_INFO)
     pts = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double")
