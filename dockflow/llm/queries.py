@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import packing, quality_rules, token_records, web_archive
+from dockflow.llm import packing, quality_rules, similar_vectors, token_records, web_archive
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
@@ -56,3 +56,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings."""
+    return similar_vectors.link_vectors(
+        _read(spark, tables_dir, "embeddings", "vec_id long, embedding array<float>, label int"), cosine=0.95)
