@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import packing, quality_rules, similar_vectors, token_records, web_archive
+from dockflow.llm import packing, quality_rules, repeated_passages, similar_vectors, token_records, web_archive
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
@@ -62,3 +62,10 @@ def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings."""
     return similar_vectors.link_vectors(
         _read(spark, tables_dir, "embeddings", "vec_id long, embedding array<float>, label int"), cosine=0.95)
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    kept = repeated_passages.remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), window=50)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \t-\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
