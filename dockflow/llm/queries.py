@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import packing, quality_rules, repeated_passages, similar_vectors, token_records, web_archive
+from dockflow.llm import jaccard_join, packing, quality_rules, repeated_passages, similar_vectors, token_records, web_archive
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
@@ -69,3 +69,8 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeated_passages.remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), window=50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \t-\r]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of documents by their 4-word shingles."""
+    return jaccard_join.group_documents(documents(spark, tables_dir), n=4, percent=85)
