@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import jaccard_join, packing, quality_rules, repeated_passages, similar_vectors, token_records, web_archive
+from dockflow.llm import jaccard_join, line_dedup, packing, quality_rules, repeated_passages, similar_vectors, token_records, web_archive
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
@@ -74,3 +74,13 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of documents by their 4-word shingles."""
     return jaccard_join.group_documents(documents(spark, tables_dir), n=4, percent=85)
+
+
+def line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document repeat an earlier line."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    repeats = line_dedup.repeated_lines(docs).groupBy("doc_id").agg(
+        F.count("*").alias("n_removed"), F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+    return docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines")) \
+        .join(repeats, "doc_id", "left").select(
+            "doc_id", "n_lines", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "removed_lines")
