@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import jaccard_join, line_dedup, packing, quality_rules, repeated_passages, similar_vectors, token_records, web_archive
+from dockflow.llm import jaccard_join, line_dedup, packing, quality_rules, repeated_passages, similar_vectors, token_records, toxicity, web_archive
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
@@ -84,3 +84,14 @@ def line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long").alias("n_lines")) \
         .join(repeats, "doc_id", "left").select(
             "doc_id", "n_lines", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "removed_lines")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _read(spark, tables_dir, "labels", "doc_id long, quality int, toxic int")
+    model = toxicity.fit_documents(docs, labels.where(~held_out))
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

@@ -59,6 +59,11 @@ class RangeHash:
         return mix((self._sums[end] - self._sums[start]) * self._unshift[start])
 
 
+def byte_values(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A random 64-bit value for each byte; ``lower`` takes A-Z as a-z."""
+    return _BYTE_VALUES[_LOWER[data] if lower else data]
+
+
 @dataclass
 class Words:
     """The words of some rows: byte ranges in ``data``, and for row ``r`` the
@@ -72,8 +77,7 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``lower`` folds A-Z to a-z first."""
-        data = _LOWER[self.data] if lower else self.data
-        return RangeHash(_BYTE_VALUES[data]).of(self.start, self.end)
+        return RangeHash(byte_values(self.data, lower)).of(self.start, self.end)
 
 
 def find_words(column: pa.Array) -> Words:
