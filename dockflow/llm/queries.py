@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import jaccard_join, line_dedup, packing, quality_rules, repeated_passages, similar_vectors, token_records, toxicity, web_archive
+from dockflow.llm import (
+    jaccard_join, line_dedup, packing, piece_transducer, quality_rules, repeated_passages, similar_vectors,
+    token_records, toxicity, web_archive)
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
@@ -39,10 +41,14 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_records.read_sequences(index)
 
 
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenized documents in pieces that fit a sequence of 2,048 tokens."""
+    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), end_id=0, capacity=2048)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of at most 2,048 tokens over all documents."""
-    pieces = packing.token_pieces(documents(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), end_id=0, capacity=2048)
-    return packing.pack(pieces, capacity=2048)
+    return packing.pack(sequence_pieces(documents(spark, tables_dir)), capacity=2048)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +101,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into word pieces and decode it again."""
+    model_file = _tokenizer("piece_bpe_32k.model")
+    encoded = piece_transducer.encode_documents(documents(spark, tables_dir), model_file)
+    return piece_transducer.describe_encoded(encoded, model_file)
