@@ -23,7 +23,7 @@ from dockflow.session import work_dir
 BLANKS = " \t\n\x0b\f\r"
 
 
-def _halves(line: Column, words: Column, n: Column) -> Column:
+def _halves(words: Column, n: Column) -> Column:
     """Keys of both halves of a line, as one of ``n`` words and as one of a
     word less with a word inserted: (key, length that it is for)."""
     keys = []
@@ -73,25 +73,27 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    lines = docs.where(F.col(id_col).isNotNull()).select(
+    texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"),
-        F.posexplode(F.split(text_col, "\n")).alias("line_no", "text")) \
-        .withColumn("text", F.trim("text", F.lit(BLANKS))).where("text != ''") \
-        .withColumn("words", F.split("text", "[ \t-\r]+")).drop("text") \
-        .withColumns({"line": F.xxhash64("words"), "n": F.size("words")})
-    places = written(lines.select("doc_id", "row_key", "line_no", "line"), "places")
+        F.posexplode(F.split(text_col, "\n")).alias("line_no", "text"))
+
+    def with_words(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("text", F.trim("text", F.lit(BLANKS))).where("text != ''") \
+            .withColumn("words", F.split("text", "[ \t-\r]+")).withColumn("line", F.xxhash64("words"))
+
+    places = written(with_words(texts).withColumn("n", F.size("words")).select(
+        "doc_id", "row_key", "line_no", "line", "n",
+        F.when(F.col("n") >= min_words, _halves(F.col("words"), F.col("n"))).alias("halves")), "places")
     firsts = places.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
 
-    halves = written(lines.where(F.col("n") >= min_words).select(
-        "line", "n", F.explode(_halves(F.col("line"), F.col("words"), F.col("n"))).alias("h")).select(
-        "line", "n", "h.half", "h.length"), "halves")
+    halves = places.select("line", "n", F.explode("halves").alias("h")).select("line", "n", "h.half", "h.length")
     shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high"),
                                         (F.min("n") != F.max("n")).alias("unequal")).where("low != high").select("half", "unequal")
     near = halves.join(shared, "half").groupBy("line").agg(F.bool_or(F.col("unequal") & (F.col("n") == F.col("length"))).alias("gaps"))
 
-    likely = written(lines.select("doc_id", "line_no", "line", "words").join(firsts.join(near, "line"), "line")
-                     .where("first.doc_id = doc_id and first.line_no = line_no").select("line", "first", "gaps", "words")
-                     .dropDuplicates(["line"]), "likely")
+    chosen = firsts.join(near, "line").select("first.*", F.col("line").alias("wanted"), "first", "gaps")
+    likely = written(with_words(texts.join(chosen, ["doc_id", "line_no"])).where("line = wanted")
+                     .select("line", "first", "gaps", "words").dropDuplicates(["line"]), "likely")
     keys = likely.select("line", F.explode(_keys(F.col("words"), F.col("gaps"))).alias("key"))
     met = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low != high").select("key")
     meeting = written(keys.join(met, "key").join(likely.select("line", "first"), "line"), "meeting")
@@ -101,7 +103,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         .join(likely.select(F.col("line").alias("other"), F.col("words").alias("b")), "other") \
         .where(_within_one_word(F.col("a"), F.col("b"))).select("line", F.lit(True).alias("changed")).distinct()
 
-    return places.join(firsts, "line").join(changed, "line", "left").where(
+    return places.drop("halves").join(firsts, "line").join(changed, "line", "left").where(
         F.col("changed").isNotNull() | (F.col("first") != F.struct("doc_id", "line_no"))) \
         .select("doc_id", "row_key", "line_no")
 

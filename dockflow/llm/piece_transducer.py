@@ -70,24 +70,30 @@ class PieceTransducer(dict):
                      for i, p in enumerate(model.pieces)]
         self.follows: dict[tuple[str, str], bool] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """Byte-pair merging from single characters, best score first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.score.get(a + b, -inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -inf:
-                break
+    def _stay_apart(self, a: str, b: str) -> bool:
+        """True if byte-pair merging of ``ab`` from single characters, best
+        score first, ends with ``a`` and ``b``."""
+        parts, border = [*a, *b], len(a) - 1
+        scores = [self.score.get(x + y, -inf) for x, y in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -inf:
             i = scores.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+            if i == border:
+                return False
+            border -= i < border
+            parts[i] += parts.pop(i + 1)
+            scores.pop(i)
+            if i:
+                scores[i - 1] = self.score.get(parts[i - 1] + parts[i], -inf)
+            if i < len(scores):
+                scores[i] = self.score.get(parts[i] + parts[i + 1], -inf)
+        return len(parts) == 1 + bool(a)
 
     def _may_follow(self, a: str, b: str) -> bool:
         allowed = self.follows.get((a, b))
         if allowed is None:
             if len(self.follows) >= CACHE_WORDS:
                 self.follows.clear()
-            allowed = self.follows[a, b] = self._merged(a + b) == ([a, b] if a else [b])
+            allowed = self.follows[a, b] = self._stay_apart(a, b)
         return allowed
 
     def shortest_path(self, word: str) -> list[str]:
