@@ -22,12 +22,6 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object_text(text: Column) -> Column:
-    """True when ``text`` is valid JSON whose top level is an object."""
-    return F.coalesce(
-        F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull(), F.lit(False))
-
-
 def get(v: Column, path: str) -> Column:
     """The variant at ``path``; SQL NULL when the path is absent."""
     return F.try_variant_get(v, path, "variant")
@@ -57,35 +51,11 @@ def is_number(x: Column) -> Column:
     return kind(x).isin("integer", "number")
 
 
-def as_double(x: Column) -> Column:
-    """A JSON number as a double, else NULL."""
-    return F.when(is_number(x), F.try_variant_get(x, "$", "double"))
-
-
-def as_bigint(x: Column) -> Column:
-    """A JSON integer as a bigint, else NULL (``5.0`` and ``"5"`` give NULL)."""
-    return F.when(kind(x) == "integer", F.try_variant_get(x, "$", "bigint"))
-
-
 def as_string(x: Column) -> Column:
     """A JSON string, else NULL."""
     return F.when(kind(x) == "string", F.try_variant_get(x, "$", "string"))
 
 
-def as_id_text(x: Column) -> Column:
-    """A station id: a JSON string as is, a JSON integer in decimal, else NULL."""
-    k = kind(x)
-    return (F.when(k == "string", F.try_variant_get(x, "$", "string"))
-            .when(k == "integer", F.try_variant_get(x, "$", "bigint").cast("string")))
-
-
-def as_coordinate(x: Column) -> Column:
-    """A JSON number, or a string that reads as a number, as a double."""
-    k = kind(x)
-    return (F.when(k.isin("integer", "number"), F.try_variant_get(x, "$", "double"))
-            .when(k == "string", numeric_text_to_double(F.try_variant_get(x, "$", "string"))))
-
-
 def typed_fields(df: DataFrame, fields: dict[str, Column], carry: list[str],
                  keep_variants: bool = False) -> DataFrame:
     """Type several variant fields at once, each computed exactly once.
@@ -128,11 +98,6 @@ def has_key(records: Column, key: str) -> Column:
     return F.exists(records, lambda r: get(r, f"$.{key}").isNotNull())
 
 
-def to_json_text(x: Column) -> Column:
-    """Serialize a variant back to JSON text (absent stays SQL NULL)."""
-    return F.to_json(x)
-
-
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     """Rows of ``df`` where ``condition`` is true, for conditions on values
     computed from parsed payloads.

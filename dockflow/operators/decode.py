@@ -123,7 +123,7 @@ def typed_weather(weather_docs: DataFrame, keep_variants: bool = False) -> DataF
     typed (``temperature``, ``wind_speed``, ``clouds`` and ``rain`` for
     ``rain.1h``), one row per landed row (copies not yet dropped)."""
     carry = ["batch_id", "received_at", "latitude", "longitude"]
-    s0 = weather_docs.select(*carry, F.ltrim(F.col("payload")).startswith("{").alias("_starts"),
+    s0 = weather_docs.select(*carry, F.ltrim(F.col("payload"), F.lit(" \t\r\n")).startswith("{").alias("_starts"),
                              J.parse(F.col("payload")).alias("_p"))
     s1 = s0.select(*carry, F.coalesce(F.col("_starts") & F.col("_p").isNotNull(),
                                       F.lit(False)).alias("is_object"), "_p")

@@ -19,13 +19,15 @@ the readings) never lands whole in one task.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.operators.components import connected_components
 from dockflow.operators.grouped import complete_groups, group_bounds
-from dockflow.session import ensure_checkpoint_dir
 from dockflow.sources import schemas
 
 INFO_COLUMNS = schemas.STATION_INFO_COLUMNS
@@ -83,45 +85,19 @@ def _fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
     stored = pdf[pdf["_stored"]]
     table = {(r.lat, r.lon): (r, False) for r in stored.itertuples(index=False)}
     docs = pdf[~pdf["_stored"]].sort_values(["batch_id", "seq"])
+    held = Counter(row.station_id for row, _ in table.values())
     for _, doc in docs.groupby("batch_id", sort=True):
-        ids = {row.station_id for row, _ in table.values()}
-        new = [r for r in doc.itertuples(index=False) if r.station_id not in ids]
+        new = [r for r in doc.itertuples(index=False) if not held[r.station_id]]
         for r in new:
+            if (r.lat, r.lon) in table:
+                held[table[(r.lat, r.lon)][0].station_id] -= 1
             table[(r.lat, r.lon)] = (r, True)
+            held[r.station_id] += 1
     rows = [(r.station_id, r.name, r.lat, r.lon, r.capacity, r.batch_id, r.seq, src)
             for r, src in table.values()]
     return pd.DataFrame(rows, columns=[f.name for f in _FOLD_SCHEMA.fields])
 
 
-def _components(rows: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Connected components of the graph linking station ids and points.
-
-    ``rows`` has ``id_v`` and ``pt_v`` (64-bit vertex keys of a station id and
-    of a point). Returns (vertex, comp) by min-label propagation; each round is
-    two joins and a hash aggregate, and lineage is cut every round. A hash
-    collision can only merge two components, which keeps the fold exact.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    edges = rows.select("id_v", "pt_v").distinct().checkpoint()
-    labels = (edges.select(F.col("id_v").alias("v")).union(edges.select(F.col("pt_v").alias("v")))
-              .distinct().withColumn("comp", F.col("v")).checkpoint())
-    for _ in range(max_rounds):
-        la = labels.withColumnRenamed("v", "id_v").withColumnRenamed("comp", "ca")
-        lb = labels.withColumnRenamed("v", "pt_v").withColumnRenamed("comp", "cb")
-        m = edges.join(la, "id_v").join(lb, "pt_v").select(
-            "id_v", "pt_v", F.least("ca", "cb").alias("m"))
-        proposals = (m.select(F.col("id_v").alias("v"), "m")
-                     .union(m.select(F.col("pt_v").alias("v"), "m"))
-                     .union(labels.select("v", F.col("comp").alias("m"))))
-        new = proposals.groupBy("v").agg(F.min("m").alias("comp")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("comp", "old"), "v")
-                   .where(F.col("comp") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The station table after applying accepted documents one at a time in
     ``batch_id`` order, exactly as repeated ``merge_step`` calls would.
@@ -145,8 +121,9 @@ def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
                          F.xxhash64(F.lit("pt"), F.col("lat") + 0.0, F.col("lon") + 0.0).alias("pt_v"))
 
     rows = keyed(stored, True).unionByName(keyed(records.select(*INFO_COLUMNS), False))
-    comps = _components(rows)
-    tagged = rows.join(comps.withColumnRenamed("v", "id_v"), "id_v").checkpoint()
+    # A hash collision can only merge two components, which keeps the fold exact.
+    comps = connected_components(rows.select(F.col("id_v").alias("a"), F.col("pt_v").alias("b")))
+    tagged = rows.join(comps.select(F.col("node").alias("id_v"), F.col("component").alias("comp")), "id_v").checkpoint()
     # Components without incoming records keep their stored rows as they are.
     touched = tagged.where(~F.col("_stored")).select("comp").distinct()
     unchanged = (tagged.join(touched, "comp", "left_anti")

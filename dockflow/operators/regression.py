@@ -72,8 +72,10 @@ def fit_utilization_model(spark: SparkSession, sw: DataFrame) -> DataFrame:
         pred = pred + F.lit(float(c)) * F.col(m)
     mean_y = float(stats[f"mean_{TARGET}"])
     fit = rows.agg(F.sum(F.pow(F.col(TARGET) - pred, 2)).alias("rss"),
-                   F.sum(F.pow(F.col(TARGET) - F.lit(mean_y), 2)).alias("tss"))
-    r2 = F.when(F.col("tss") > 0, 1 - F.col("rss") / F.col("tss"))
+                   F.sum(F.pow(F.col(TARGET) - F.lit(mean_y), 2)).alias("tss"),
+                   (F.min(TARGET) < F.max(TARGET)).alias("varies"))
+    # Rounding leaves a constant target with a total just above 0.
+    r2 = F.when(F.col("varies"), 1 - F.col("rss") / F.col("tss"))
     return fit.select(F.lit(intercept).alias("intercept"),
                       *[F.lit(float(c)).alias(f"coef_{m}") for c, m in zip(coef, MEASURES)],
                       r2.cast("double").alias("r2"), F.lit(n).cast("bigint").alias("n"))

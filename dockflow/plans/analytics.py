@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from dockflow.operators import reports as R
 from dockflow.session import work_dir
 from dockflow.sources import tables
+from dockflow.sources.store import list_dirs
 
 
 @dataclass
@@ -52,7 +53,8 @@ def run_analytics(spark: SparkSession, tables_dir: str) -> AnalyticsRun:
 
 
 def write_analytics(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write every analytics output as Parquet under ``out_dir``.
+    """Write every analytics output as Parquet under ``out_dir``, where none
+    of them may exist yet.
 
     The station-weather join is persisted for the duration of the writes so
     the five reports and the table reuse it instead of re-reading the inputs.
@@ -71,7 +73,7 @@ def write_analytics(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
         paths = {}
         for name, df in run.outputs().items():
             path = f"{out_dir.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
             paths[name] = path
         return paths
     finally:
@@ -95,7 +97,7 @@ def export_hourly_csv(hourly: DataFrame, out_dir: str) -> None:
     NULL is written as an empty field; the report is at most 25 rows, so one
     output file keeps it in hour order.
     """
-    (hourly.coalesce(1).write.mode("overwrite")
+    (hourly.coalesce(1).write
      .option("header", "false").option("nullValue", "").option("emptyValue", "")
      .csv(out_dir))
 
@@ -146,8 +148,10 @@ def hourly_weather_utilization_job(spark: SparkSession, tables_dir: str) -> Data
     return run_analytics(spark, tables_dir).hourly_weather_utilization
 
 
-def utilization_weather_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_analytics(spark, tables_dir).utilization_weather_table
+def utilization_weather_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Deliver the table and the five reports, and return the table as written."""
+    paths = write_analytics(spark, tables_dir, out_dir or work_dir(spark, "analytics"))
+    return spark.read.parquet(paths["utilization_weather_table"])
 
 
 def temperature_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,10 +172,16 @@ def haversine_km_job(spark: SparkSession, tables_dir: str,
 
 
 def export_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the hourly report as headerless CSV and return it read back."""
+    """Write the hourly report as headerless CSV and return it read back.
+
+    Every run writes the next numbered folder of ``out_dir``, which takes the
+    place of the ones before it; nothing in ``out_dir`` is deleted.
+    """
     out = out_dir or work_dir(spark, "hourly_weather_csv")
-    export_hourly_csv(run_analytics(spark, tables_dir).hourly_weather_utilization, out)
-    return read_hourly_csv(spark, out)
+    exports = [int(n.removeprefix("export-")) for n in list_dirs(spark, out) if n.startswith("export-")]
+    path = f"{out}/export-{max(exports, default=0) + 1:06d}"
+    export_hourly_csv(run_analytics(spark, tables_dir).hourly_weather_utilization, path)
+    return read_hourly_csv(spark, path)
 
 
 def utilization_weather_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:

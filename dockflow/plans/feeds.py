@@ -181,7 +181,7 @@ def publish_weather_job(spark: SparkSession, tables_dir: str, sink: dict | None
 def export_json_records_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each document's record array as JSON files and read them back."""
     out = out_dir or work_dir(spark, "json_records")
-    P.json_record_arrays(tables.info_docs(spark, tables_dir)).write.mode("overwrite").json(out)
+    P.json_record_arrays(tables.info_docs(spark, tables_dir)).write.json(out)
     return spark.read.schema("batch_id BIGINT, records STRING").json(out)
 
 

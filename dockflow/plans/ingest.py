@@ -19,7 +19,7 @@ from dockflow.operators import nearest as N
 from dockflow.operators import validate as V
 from dockflow.session import work_dir
 from dockflow.sources import schemas, tables
-from dockflow.sources.store import VersionedTable
+from dockflow.sources.store import VersionedTable, path_exists
 
 
 def _store(spark: SparkSession, store_root: str | None, name: str) -> VersionedTable:
@@ -27,13 +27,10 @@ def _store(spark: SparkSession, store_root: str | None, name: str) -> VersionedT
     return VersionedTable(spark, root, name, schemas.STORED[name])
 
 
-def current(spark: SparkSession, tables_dir: str, store: VersionedTable) -> tuple[DataFrame, int]:
-    """The table's current rows and its high-water batch_id (-1 when it only
-    holds the tables folder's rows, which were all landed earlier)."""
-    latest = store.latest()
-    if latest is None:
-        return tables.read_table(spark, tables_dir, store.table), -1
-    return store.read(), latest.high_water
+def current(spark: SparkSession, tables_dir: str, store: VersionedTable) -> DataFrame:
+    """The table's current rows: its newest version, or the tables folder's."""
+    found = store.read()
+    return tables.read_table(spark, tables_dir, store.table) if found is None else found
 
 
 # -- nearest station and snapping ------------------------------------------
@@ -83,7 +80,7 @@ def merge_parquet_job(spark: SparkSession, tables_dir: str, b: int | None = None
     """One merge turn: apply accepted information document ``b`` (default:
     the lowest accepted one) to the station table."""
     store = _store(spark, store_root, "stations_info")
-    stored, _ = current(spark, tables_dir, store)
+    stored = current(spark, tables_dir, store)
     recs = V.accepted_info_records(tables.info_docs(spark, tables_dir))
     if b is None:
         b = recs.agg(F.min("batch_id")).first()[0]
@@ -93,60 +90,78 @@ def merge_parquet_job(spark: SparkSession, tables_dir: str, b: int | None = None
     if M.new_stations(doc, stored).isEmpty():
         return stored
     merged = M.merge_step(stored, doc).checkpoint()
-    store.write(merged, int(b))
+    store.write(merged)
     return store.read()
 
 
 def apply_info_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
                     docs: DataFrame) -> bool:
-    """Apply landed information documents above the high-water mark to the
-    station table; write a new version when a station was new."""
-    stored, mark = current(spark, tables_dir, store)
-    recs = V.accepted_info_records(docs).where(F.col("batch_id") > F.lit(mark))
-    top = recs.agg(F.max("batch_id")).first()[0]
-    if top is None:
+    """Apply landed information documents to the station table; write a new
+    version when they add records.
+
+    Documents may come in any order and more than once: the accepted records
+    are kept beside the table, and the station table is folded from the tables
+    folder's rows and all of them in ``batch_id`` order. Components that no
+    record touches pass through the fold.
+    """
+    kept = f"{store.dir}-accepted"
+    known = (spark.read.schema(schemas.STATIONS_INFO).parquet(kept) if path_exists(spark, kept)
+             else spark.createDataFrame([], schemas.STATIONS_INFO))
+    fresh = (V.accepted_info_records(docs).select(*schemas.STATION_INFO_COLUMNS)
+             .join(known.select("batch_id").distinct(), "batch_id", "left_anti")
+             .select(*schemas.STATION_INFO_COLUMNS).checkpoint())
+    if not fresh.isEmpty():
+        fresh.write.mode("append").parquet(kept)
+    elif store.latest() is not None or known.isEmpty():
         return False
-    final = M.apply_info_documents(stored, recs).checkpoint()
+    base = tables.read_table(spark, tables_dir, store.table)
+    final = M.apply_info_documents(base, known.unionByName(fresh)).checkpoint()
     if final.where("_from_record").isEmpty():
         return False
-    store.write(final.drop("_from_record"), int(top))
+    store.write(final.drop("_from_record"))
     return True
 
 
 def apply_status_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
                       docs: DataFrame) -> DataFrame | None:
-    """Insert statuses of stations not yet stored from landed status documents
-    above the high-water mark; returns the appended rows (None if none)."""
-    stored, mark = current(spark, tables_dir, store)
-    recs = V.accepted_status_records(docs).where(F.col("batch_id") > F.lit(mark))
-    appended = M.apply_status_documents(stored, recs).checkpoint()
-    if appended.isEmpty():
+    """Give every station that the tables folder has no status of its records
+    in the lowest accepted document listing it, whatever order documents come
+    in. Returns the rows added to the folder's (None if nothing changed)."""
+    base = tables.read_table(spark, tables_dir, store.table).select(*schemas.STATION_STATUS_COLUMNS)
+    stored = current(spark, tables_dir, store)
+    earlier = M.new_stations(stored, base).select(*schemas.STATION_STATUS_COLUMNS)
+    recs = V.accepted_status_records(docs).select(*schemas.STATION_STATUS_COLUMNS)
+    added = M.apply_status_documents(base, earlier.unionByName(recs).distinct()).checkpoint()
+    if added.exceptAll(earlier).isEmpty():
         return None
-    top = appended.agg(F.max("batch_id")).first()[0]
-    store.write(stored.select(*schemas.STATION_STATUS_COLUMNS).unionByName(appended), int(top))
-    return appended
+    store.write(base.unionByName(added))
+    return added
 
 
 def apply_weather_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
-                       docs: DataFrame, stations: DataFrame, quarantine_dir: str) -> DataFrame | None:
-    """Validate landed readings above the high-water mark (now = landing
-    time), quarantine rejected ones with their first error, snap the rest to
-    ``stations`` and keep the last-landed reading per station point.
-    Returns the snapped readings (None when nothing was written)."""
-    stored, mark = current(spark, tables_dir, store)
-    classified = V.classify_readings(docs.where(F.col("batch_id") > F.lit(mark))).checkpoint()
+                       docs: DataFrame, stations: DataFrame, quarantine_dir: str) -> None:
+    """Validate landed readings (now = landing time), quarantine rejected ones
+    once with their first error, snap the rest to ``stations`` and keep the
+    last-landed reading per station point.
+
+    Only the last reading of a requested point can be the last of a station
+    point, so the others are dropped before the nearest-station search. A
+    reading applied again, or after a later one, changes nothing.
+    """
+    classified = V.classify_readings(docs).checkpoint()
     bad = F.col("coordinate_error").isNotNull() | F.col("reading_error").isNotNull()
-    (classified.where(bad)
-     .select("batch_id", "received_at", "latitude", "longitude",
-             F.coalesce("coordinate_error", "reading_error").alias("error"))
-     .write.mode("append").parquet(quarantine_dir))
-    readings = classified.where(~bad)
-    snapped = snap_readings(readings, stations).withColumn("seq", F.lit(0).cast("bigint")).checkpoint()
-    if snapped.isEmpty():
-        return None
-    top = snapped.agg(F.max("batch_id")).first()[0]
-    store.write(M.apply_weather_readings(stored, snapped), int(top))
-    return snapped
+    rejected = classified.where(bad).select(
+        "batch_id", "received_at", "latitude", "longitude",
+        F.coalesce("coordinate_error", "reading_error").alias("error"))
+    if path_exists(spark, quarantine_dir):
+        known = spark.read.schema(rejected.schema).parquet(quarantine_dir).select("batch_id")
+        rejected = rejected.join(known, "batch_id", "left_anti").checkpoint()
+    rejected.write.mode("append").parquet(quarantine_dir)
+    good = classified.where(~bad)
+    last = M.last_per_key(good, ["lat", "lon"], [F.col("batch_id")], good.columns)
+    snapped = snap_readings(last, stations).withColumn("seq", F.lit(0).cast("bigint")).checkpoint()
+    if not snapped.isEmpty():
+        store.write(M.apply_weather_readings(current(spark, tables_dir, store), snapped))
 
 
 def ingest_station_information_job(spark: SparkSession, tables_dir: str,
@@ -155,7 +170,7 @@ def ingest_station_information_job(spark: SparkSession, tables_dir: str,
     station table."""
     store = _store(spark, store_root, "stations_info")
     apply_info_docs(spark, tables_dir, store, tables.info_docs(spark, tables_dir))
-    return current(spark, tables_dir, store)[0]
+    return current(spark, tables_dir, store)
 
 
 def ingest_station_status_job(spark: SparkSession, tables_dir: str,
@@ -163,7 +178,7 @@ def ingest_station_status_job(spark: SparkSession, tables_dir: str,
     """Insert statuses of stations not yet stored; first batch wins."""
     store = _store(spark, store_root, "stations_status")
     apply_status_docs(spark, tables_dir, store, tables.status_docs(spark, tables_dir))
-    return current(spark, tables_dir, store)[0]
+    return current(spark, tables_dir, store)
 
 
 def ingest_weather_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
@@ -173,4 +188,4 @@ def ingest_weather_job(spark: SparkSession, tables_dir: str, store_root: str | N
     apply_weather_docs(spark, tables_dir, store, tables.weather_docs(spark, tables_dir),
                        tables.stations_info(spark, tables_dir),
                        quarantine_dir or work_dir(spark, "weather_quarantine"))
-    return current(spark, tables_dir, store)[0]
+    return current(spark, tables_dir, store)

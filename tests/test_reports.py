@@ -131,9 +131,10 @@ def test_export_csv_round_trip(spark, sf001, scratch):
     out = f"{scratch}/hourly"
     expected = rows_of(A.hourly_weather_utilization_job(spark, sf001))
     assert rows_of(A.export_csv_job(spark, sf001, out)) == expected
-    # Writing again replaces the earlier output rather than adding to it.
+    # Writing again supersedes the earlier output: it stays apart, undeleted.
     assert rows_of(A.export_csv_job(spark, sf001, out)) == expected
-    text = spark.read.text(out).collect()
+    assert spark.read.text(f"{out}/export-000001").count() == len(expected)
+    text = spark.read.text(f"{out}/export-000002").collect()
     assert len(text) == len(expected) and not text[0].value.startswith("hour")
 
 
@@ -141,3 +142,29 @@ def test_report_plans_stay_in_the_jvm(spark, sf001):
     for name, (job, _) in ORACLES.items():
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_analytics_run_delivers_the_table_and_five_reports(spark, sf001, scratch):
+    table = A.utilization_weather_table_job(spark, sf001, out_dir=f"{scratch}/out")
+    assert_same_rows(rows_of(table), duck_rows(sf001, R.UTILIZATION_WEATHER_TABLE_SQL)[1])
+    for name, sql in (("city_utilization", R.CITY_UTILIZATION_SQL),
+                      ("utilization_by_temperature", R.UTILIZATION_BY_TEMPERATURE_SQL),
+                      ("utilization_by_precipitation", R.UTILIZATION_BY_PRECIPITATION_SQL),
+                      ("weather_correlations", R.WEATHER_CORRELATIONS_SQL),
+                      ("hourly_weather_utilization", R.HOURLY_WEATHER_UTILIZATION_SQL)):
+        assert_same_rows(rows_of(spark.read.parquet(f"{scratch}/out/{name}")), duck_rows(sf001, sql)[1])
+
+
+def test_constant_utilization_has_no_r2(spark):
+    from dockflow.operators.regression import fit_utilization_model
+    rows = [(40.3, float(i), float(i * i % 7), float(i % 3), float(i % 5)) for i in range(20)]
+    frame = spark.createDataFrame(rows, "utilization_rate double, temperature double, precipitation double, "
+                                        "wind_speed double, clouds double")
+    assert fit_utilization_model(spark, frame).first().r2 is None
+
+
+def test_weather_object_after_white_space(spark):
+    from dockflow.operators.decode import decode_weather
+    frame = spark.createDataFrame([(1, 2.0, "1", "2", '\n\t {"main": {"temp": 4.5}}')],
+                                  "batch_id long, received_at double, latitude string, longitude string, payload string")
+    assert decode_weather(frame).first().temperature == 4.5

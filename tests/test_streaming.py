@@ -95,3 +95,68 @@ def test_incremental_ingest_logs_every_batch_once(spark, landed, tmp_path):
     assert {e.batch_id for e in entries} == landed_ids
     assert all((e.error is None) == e.accepted for e in entries)
     assert all(e.rows_written == 0 for e in entries if not e.accepted)
+
+
+@pytest.fixture(scope="module")
+def mixed(spark, sf0001, tmp_path_factory):
+    """A tables folder whose landed tables are three files each, with low and
+    high landing ids mixed in every file."""
+    root = str(tmp_path_factory.mktemp("mixed"))
+    for name in LANDED:
+        df = tables.read_table(spark, sf0001, name)
+        for k in (2, 0, 1):
+            df.where(F.pmod(F.xxhash64("batch_id"), F.lit(3)) == k).coalesce(1).write.mode("append").parquet(
+                f"{root}/{name}.parquet")
+    for name in schemas.STORED:
+        tables.read_table(spark, sf0001, name).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("stream, batch", [
+    (S.stream_publish_weather_job, feeds.publish_weather_job),
+    (S.stream_rejection_summary_job, feeds.rejection_summary_job),
+    (S.stream_station_info_ingest_job, ingest.ingest_station_information_job),
+    (S.stream_status_ingest_job, ingest.ingest_station_status_job),
+    (S.stream_weather_ingest_job, ingest.ingest_weather_job),
+])
+def test_file_layout_does_not_change_the_result(spark, mixed, tmp_path, stream, batch):
+    found = stream(spark, mixed, work_root=str(tmp_path), max_files_per_trigger=1)
+    expected = batch(spark, mixed)
+    columns = [c for c in found.columns if c in expected.columns]
+    assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
+
+
+@pytest.mark.parametrize("stop_at", ["_status", "_merge_weather", "commits"])
+def test_incremental_ingest_survives_a_stop_before_its_commit(spark, sf0001, tmp_path, monkeypatch, stop_at):
+    """A stop between two writes leaves no trace: the repeated micro-batch
+    gives the tables and the log of an undisturbed run."""
+    from dockflow.streaming.ingest import IncrementalIngest, landed_union
+
+    batch = landed_union(*[tables.read_table(spark, sf0001, n) for n in LANDED])
+
+    def state(applier):
+        log = rows(applier.log().select("feed", "batch_id", "accepted", "rows_written"))
+        return [log, *[rows(ingest.current(spark, sf0001, t)) for t in (applier.info, applier.status, applier.weather)]]
+
+    whole = IncrementalIngest(spark, sf0001, str(tmp_path / "whole"))
+    whole(batch, 0)
+    stopped = IncrementalIngest(spark, sf0001, str(tmp_path / "stopped"))
+    with monkeypatch.context() as patch:
+        if stop_at == "commits":
+            patch.setattr(IncrementalIngest, "commits", property(lambda self: (_ for _ in ()).throw(OSError("stopped"))))
+            with pytest.raises(OSError):
+                stopped(batch, 0)
+        else:
+            step = getattr(IncrementalIngest, stop_at)
+
+            def stop(self, *args):
+                step(self, *args)
+                raise OSError("stopped")
+            patch.setattr(IncrementalIngest, stop_at, stop)
+            with pytest.raises(OSError):
+                stopped(batch, 0)
+    again = IncrementalIngest(spark, sf0001, str(tmp_path / "stopped"))
+    again(batch, 0)
+    assert state(again) == state(whole)
+    again(batch, 1)
+    assert state(again) == state(whole)
