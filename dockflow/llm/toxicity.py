@@ -76,12 +76,14 @@ class Model:
     def score_windows(self, index: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Logits of the windows that begin at ``start`` in texts up to ``end``."""
         by_word, by_char = gru.gate_tables(self.parameters)
-        gates = by_word[index[:, 0]] + by_char[index[:, 1]] + by_char[index[:, 2]]
         out = np.empty(len(start), dtype=np.float32)
         for a in range(0, len(start), BATCH):
             at = np.arange(WINDOW)[:, None] + start[a:a + BATCH]
             ended = at >= end[a:a + BATCH]
-            x = gates[np.minimum(at, len(gates) - 1)]
+            # Windows are in text order, so a batch covers one run of words.
+            run = index[start[a]:at[-1, -1] + 1]
+            gates = by_word[run[:, 0]] + by_char[run[:, 1]] + by_char[run[:, 2]]
+            x = gates[np.minimum(at - start[a], len(gates) - 1)]
             gru.hold(x, ended)
             out[a:a + BATCH] = gru.logits(self.parameters, x, ended)
         return out
@@ -97,22 +99,32 @@ class Model:
 
 def _common(hashes: np.ndarray, row: np.ndarray, least: int) -> np.ndarray:
     """Hashes that occur in ``least`` rows and more, sorted."""
-    pairs = np.unique(np.stack([hashes, row.astype(np.uint64)], axis=1), axis=0)
-    found, counts = np.unique(pairs[:, 0], return_counts=True)
+    order = np.lexsort((row, hashes))
+    hashes, row = hashes[order], row[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
+    found, counts = np.unique(hashes[new], return_counts=True)
     return found[counts >= least]
 
 
 def fit(texts: list[str], toxic: list[int], seed: int = 1) -> Model:
     """Fit a network to labelled texts."""
-    w, features = _features(pa.array(texts, pa.string()))
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    parts = []
+    for part in words.slices(batch, "text"):
+        w, found = _features(part.column("text"))
+        parts.append((found, np.diff(w.first)))
+    features, counts = np.concatenate([f for f, _ in parts]), np.concatenate([n for _, n in parts])
+    del parts
+    first = np.concatenate(([0], np.cumsum(counts)))
     label = np.asarray(toxic, dtype=np.float32)
-    row_of_word = np.repeat(np.arange(len(texts)), np.diff(w.first))
+    row_of_word = np.repeat(np.arange(len(texts)), counts)
     least = 3 if len(texts) > 500 else 2
     known = _common(features[:, 0], row_of_word, least)
     chars = _common(np.concatenate((features[:, 1], features[:, 2])), np.concatenate((row_of_word,) * 2), least)
     model = Model(known, chars, gru.new_parameters(len(known) + 1, len(chars) + 1, seed))
-    index, (row, start) = model.index(features), _windows(w.first)
-    end, rng, adam = w.first[row + 1], np.random.default_rng(seed), gru.Adam(model.parameters, 0.01)
+    index, (row, start) = model.index(features), _windows(first)
+    end, rng, adam = first[row + 1], np.random.default_rng(seed), gru.Adam(model.parameters, 0.01)
     if not len(row):
         return model
     value = rng.random(len(row))
