@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.functions.text import numeric_text_to_double
 
 
 def parse(text: Column) -> Column:
