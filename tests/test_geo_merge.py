@@ -110,6 +110,23 @@ def test_descent_alone_equals_brute_force(spark):
         assert abs(dist - py_haversine(*key, *by_id[expected[key]][2:4])) < 1e-9
 
 
+def test_points_outside_the_city_meet_few_stations(spark, monkeypatch):
+    rng = random.Random(13)
+    stations = [(f"s{i}", "S", 45.0 + rng.random() * 0.2, 7.0 + rng.random() * 0.2, 1, 0, i) for i in range(3000)]
+    points = [(45.1 + km / 111.0, 7.1) for km in (35, 60, 150, 300, 600, 1000)]
+    points += [(45.1, 7.1 + km / 78.0) for km in (35, 60, 150, 300, 600, 1000)]
+    compared, pick = [], N._pick
+
+    def counted(candidates):
+        compared.append(candidates.count())
+        return pick(candidates)
+    monkeypatch.setattr(N, "_pick", counted)
+    found = N.nearest_station(spark.createDataFrame(points, "lat double, lon double"),
+                              spark.createDataFrame(stations, schemas.STATIONS_INFO)).collect()
+    assert {(r.lat, r.lon): r.station_id for r in found} == brute_nearest(points, stations)
+    assert sum(compared) < len(points) * len(stations) / 10
+
+
 def test_nearest_with_no_stations_is_empty(spark):
     st = spark.createDataFrame([], schemas.STATIONS_INFO)
     pts = spark.createDataFrame([(1.0, 2.0)], "lat double, lon double")
