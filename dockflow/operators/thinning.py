@@ -49,7 +49,8 @@ def _chain_ends(t: np.ndarray, starts: np.ndarray, interval: float) -> np.ndarra
     return pos
 
 
-def _chain(t: np.ndarray, start: int, interval: float) -> list[int]:
+def chain(t: np.ndarray, start: int, interval: float) -> list[int]:
+    """Kept rows of ascending times when the first one kept is ``start``."""
     kept = []
     i = start
     while i < len(t):
@@ -169,7 +170,7 @@ def thin_by_interval(df: DataFrame, keys: list[str], time_col: str = "received_a
             for lo, hi in bounds[~single].tolist():
                 t = t_all[lo:hi]
                 start = int(np.searchsorted(t, thresholds[lo], side="left"))
-                rows.append(lo + np.asarray(_chain(t, start, interval), dtype=np.int64))
+                rows.append(lo + np.asarray(chain(t, start, interval), dtype=np.int64))
             yield pdf.iloc[np.sort(np.concatenate(rows))][["_k", "_block", "_tie"]]
 
     kept = by_block(slim.join(entries, kb, "inner")).mapInPandas(replay, kept_schema)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dockflow.operators.thinning import CACHE_SECONDS
+from dockflow.operators.thinning import CACHE_SECONDS, chain
 
 KEPT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -35,19 +35,14 @@ STATE_SCHEMA = T.StructType([T.StructField("last_kept", T.DoubleType())])
 
 def _fold(interval: float):
     def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("batch_id", kind="mergesort")
-        last = state.get[0] if state.exists else None
-        t = rows["received_at"].to_numpy(dtype="float64")
-        keep = np.zeros(len(t), dtype=bool)
-        for i, ti in enumerate(t):
-            if np.isnan(ti):
-                continue
-            if last is None or ti >= last + interval:
-                keep[i] = True
-                last = float(ti)
-        if last is not None:
-            state.update((last,))
-        yield rows[keep][[f.name for f in KEPT_SCHEMA.fields]]
+        rows = pd.concat([b.dropna(subset="received_at") for b in batches]).sort_values("batch_id")
+        # A row that reaches the next due time first is also the latest so far.
+        latest = np.maximum.accumulate(rows["received_at"].to_numpy(dtype="float64"))
+        first = int(np.searchsorted(latest, state.get[0] + interval)) if state.exists else 0
+        kept = chain(latest, first, interval)
+        if kept:
+            state.update((float(latest[kept[-1]]),))
+        yield rows.iloc[kept][[f.name for f in KEPT_SCHEMA.fields]]
     return fold
 
 
