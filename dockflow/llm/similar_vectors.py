@@ -8,6 +8,10 @@ whose exceeding ones are listed from two short tables of scores. Vectors are
 joined on the directions that they pass, and every pair that meets is verified
 in double precision. The bound is set by simulation, so that a pair exactly at
 the threshold shares a direction with the wanted probability.
+
+Only the vectors themselves travel to the join. A task works out again which
+directions they pass when a pair may have met before; scores are sums of whole
+numbers, so every machine finds the same ones.
 """
 
 from __future__ import annotations
@@ -19,36 +23,46 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow.llm.batches import to_batch
 from dockflow.llm.groups import in_blocks, sorted_groups
 from dockflow.operators.components import connected_components
 
 RECALL = 0.997
-BUCKET_ROWS = 12
+BUCKET_ROWS = 100
 BLOCK_ROWS = 2000
 LINK_SCHEMA = "a long, b long, links long"
+PASSED_SCHEMA = "filter long, rep long, copies long, vector binary"
+# Whole numbers that stand for 1 in vectors and in code words.
+_VECTOR_ONE, _WORD_ONE = 2**15, 2**20
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    x = rows.astype(np.float64)
+    x /= np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 @dataclass
 class CapFilters:
-    """The filter directions for one vector length."""
+    """The filter directions for one vector length: a column of ``left`` and one
+    of ``right`` each, already turned, in whole numbers."""
 
-    rotation: np.ndarray
-    words: tuple[np.ndarray, np.ndarray]
-    bound: float
+    left: np.ndarray
+    right: np.ndarray
+    bound: float = 0.0
 
     def passed(self, unit: np.ndarray) -> Iterator[np.ndarray]:
         """For each row of ``unit`` the numbers of the filters it passes."""
-        turned = unit @ self.rotation
-        half = len(self.words[0][0])
-        left, right = turned[:, :half] @ self.words[0].T, turned[:, half:] @ self.words[1].T
+        whole = np.rint(unit * _VECTOR_ONE)
+        left, right = whole @ self.left, whole @ self.right
         most_left, most_right = left.max(1), right.max(1)
         for i in range(len(unit)):
             a = np.flatnonzero(left[i] >= self.bound - most_right[i])
             b = np.flatnonzero(right[i] >= self.bound - most_left[i])
             x, y = np.nonzero(left[i, a][:, None] + right[i, b] >= self.bound)
-            yield np.sort(a[x] * len(self.words[1]) + b[y])
+            yield np.sort(a[x] * self.right.shape[1] + b[y])
 
 
 def _unit_rows(rng: np.random.Generator, n: int, d: int) -> np.ndarray:
@@ -63,14 +77,16 @@ def make_filters(d: int, n: int, cosine: float, recall: float = RECALL) -> CapFi
     half = max(1, d // 2)
     size = int(np.clip(np.sqrt(n * 40 / BUCKET_ROWS), 16, 20_000))
     words = (_unit_rows(rng, size, half), _unit_rows(rng, size, d - half) if d > half else np.zeros((1, 0)))
-    filters = CapFilters(np.linalg.qr(rng.standard_normal((d, d)))[0], words, 0.0)
+    rotation = np.linalg.qr(rng.standard_normal((d, d)))[0]
+    filters = CapFilters(np.rint(rotation[:, :half] @ words[0].T * _WORD_ONE),
+                         np.rint(rotation[:, half:] @ words[1].T * _WORD_ONE))
     a, other = _unit_rows(rng, 1000, d), _unit_rows(rng, 1000, d)
     across = other - (other * a).sum(1, keepdims=True) * a
     across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-300)
     b = cosine * a + np.sqrt(1 - cosine**2) * across
     best = 2.0
     while True:
-        filters.bound = best
+        filters.bound = np.rint(best * _VECTOR_ONE * _WORD_ONE)
         shared = [len(np.intersect1d(x, y, assume_unique=True)) > 0 for x, y in zip(filters.passed(a), filters.passed(b))]
         if np.mean(shared) >= recall or best < -2:
             return filters
@@ -92,11 +108,10 @@ def _first_meeting(near: np.ndarray, filters: list[np.ndarray], here: int) -> np
     return near & (passes @ passes.T == 0)
 
 
-def _compare(group: pa.Table, cosine: float) -> list[tuple]:
-    """Links of one group: (a, a, copies linked to a), and (a, b, 0) rows that
-    connect what the group connects."""
+def _compare(group: pa.Table, unit: np.ndarray, caps: CapFilters, here: int, cosine: float) -> list[tuple]:
+    """Links of one group, which met at filter ``here``: (a, a, copies linked to
+    a), and (a, b, 0) rows that connect what the group connects."""
     ids, copies, side = (np.asarray(group[c]) for c in ("rep", "copies", "side"))
-    unit = np.stack([np.frombuffer(v, "<f8") for v in group["unit"].to_pylist()])
     near = unit @ unit.T >= cosine
     np.fill_diagonal(near, False)
     if group["block_a"][0].as_py() != group["block_b"][0].as_py():
@@ -105,8 +120,7 @@ def _compare(group: pa.Table, cosine: float) -> list[tuple]:
     if not len(used):
         return []
     near, ids, copies = near[np.ix_(used, used)], ids[used], copies[used]
-    filters = [np.frombuffer(group["filters"][int(i)].as_py(), "<i8") for i in used]
-    linked = _first_meeting(near, filters, group["filter"][0].as_py()) @ copies
+    linked = _first_meeting(near, list(caps.passed(unit[used])), here) @ copies
     least = ids.copy()
     while True:
         lower = np.minimum(least, np.where(near, least, np.iinfo(np.int64).max).min(1))
@@ -134,6 +148,8 @@ def link_vectors(vectors: DataFrame, cosine: float, id_col: str = "vec_id", vect
     sizes = {r["d"]: r["n"] for r in distinct.groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n")).collect()}
     filters = {d: make_filters(d, n, cosine) for d, n in sizes.items()}
     lengths = {d: i for i, d in enumerate(sorted(filters))}
+    single = isinstance(vectors.schema[vector_col].dataType.elementType, T.FloatType)
+    number = np.dtype("<f4" if single else "<f8")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,22 +157,24 @@ def link_vectors(vectors: DataFrame, cosine: float, id_col: str = "vec_id", vect
                 part = batch.slice(at, 500)
                 found = []
                 for v, rep, copies in zip(*(part.column(c).to_pylist() for c in ("v", "rep", "copies"))):
-                    x = np.array(v) / np.max(np.abs(v))
-                    x /= np.linalg.norm(x)
-                    numbers = next(filters[len(x)].passed(x[None])) * len(lengths) + lengths[len(x)]
-                    found += [(f, rep, copies, x.tobytes(), numbers.astype("<i8").tobytes()) for f in numbers.tolist()]
-                yield to_batch(found, "filter long, rep long, copies long, unit binary, filters binary")
+                    x = np.array(v, dtype=number)
+                    numbers = next(filters[len(x)].passed(_unit(x[None]))) * len(lengths) + lengths[len(x)]
+                    data = x.tobytes()
+                    found += [(f, rep, copies, data) for f in numbers.tolist()]
+                yield to_batch(found, PASSED_SCHEMA)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
         for group in sorted_groups(batches, ["filter", "block_a", "block_b"]):
-            found += _compare(group, cosine)
+            rows = np.stack([np.frombuffer(v, number) for v in group["vector"].to_pylist()])
+            here = group["filter"][0].as_py() // len(lengths)
+            found += _compare(group, _unit(rows), filters[rows.shape[1]], here, cosine)
             if len(found) > 50_000:
                 yield to_batch(found, LINK_SCHEMA)
                 found = []
         yield to_batch(found, LINK_SCHEMA)
 
-    passed = distinct.mapInArrow(decode, "filter long, rep long, copies long, unit binary, filters binary")
+    passed = distinct.mapInArrow(decode, PASSED_SCHEMA)
     links = in_blocks(passed, "filter", "rep", BLOCK_ROWS).mapInArrow(compare, LINK_SCHEMA) \
         .groupBy("a", "b").agg(F.sum("links").alias("links")).checkpoint()
     counted = links.where("a = b").select(F.col("a").alias("rep"), "links")
