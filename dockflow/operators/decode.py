@@ -93,6 +93,18 @@ def decode_station_info(info_docs: DataFrame) -> DataFrame:
             .dropDuplicates(["batch_id", "seq"]))
 
 
+def scan_record_arrays(replies: DataFrame) -> DataFrame:
+    """Typed station records of the station service's replies (``batch_id``,
+    ``records``: JSON text of an array, or of one record alone), with each
+    record's position ``seq``. Text that is not JSON gives no rows."""
+    parsed = replies.select("batch_id", J.parse(F.col("records")).alias("v"))
+    one = F.schema_of_variant("v").startswith("OBJECT")
+    listed = F.when(one, F.array("v")).otherwise(J.get_array(F.col("v"), "$"))
+    recs = parsed.select("batch_id", F.posexplode(listed).alias("seq", "r"))
+    return typed_records(recs, INFO_KEYS, ["batch_id", "seq"]).select(
+        "batch_id", F.col("seq").cast("bigint").alias("seq"), *info_columns())
+
+
 def decode_station_status(status_docs: DataFrame) -> DataFrame:
     """One typed row per status record of each distinct document, feed order."""
     recs = explode_records(station_arrays(status_docs))

@@ -6,7 +6,7 @@ reports read every accepted status document instead, as a time series.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.clock import hour_of_day, hour_start, utc_date
@@ -90,6 +90,59 @@ def approx_distinct_locations(weather_docs: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("requests")))
 
 
+def station_outages(records: DataFrame) -> DataFrame:
+    """Periods in which a station had no bike (kind ``empty``) or no free dock
+    (``full``): the longest runs of such records in fetch order.
+
+    A period ends with the station's next record; ``ended_at`` is NULL while it
+    is still open. A station that a document repeats counts with its last
+    record there.
+    """
+    counts = ["num_bikes_available", "num_docks_available"]
+    rows = last_per_key(records, ["batch_id", "station_id"], [F.col("seq")],
+                        ["batch_id", "station_id", "received_at", *counts])
+    in_order = Window.partitionBy("station_id").orderBy("received_at", "batch_id")
+    placed = rows.withColumn("place", F.row_number().over(in_order)) \
+        .withColumn("next_at", F.lead("received_at").over(in_order))
+    kinds = F.array_compact(F.array(F.when(F.col(counts[0]) == 0, F.lit("empty")),
+                                    F.when(F.col(counts[1]) == 0, F.lit("full"))))
+    out = placed.withColumn("kind", F.explode(kinds))
+    # Within a run, the place among all records and among those of the kind
+    # grow together.
+    run = F.col("place") - F.row_number().over(Window.partitionBy("station_id", "kind").orderBy("place"))
+    return (out.withColumn("run", run).groupBy("station_id", "kind", "run")
+            .agg(F.min_by("batch_id", "place").alias("first_batch_id"),
+                 F.min("received_at").alias("started_at"),
+                 F.max_by("next_at", "place").alias("ended_at"),
+                 F.count(F.lit(1)).alias("documents"))
+            .drop("run"))
+
+
+def with_latest_reading(history: DataFrame, readings: DataFrame, max_age: float) -> DataFrame:
+    """``history`` with ``reading``: the last weather reading fetched at the
+    row's exact point up to its ``received_at`` and at most ``max_age`` seconds
+    before, NULL if there is none.
+
+    Both sides are cut into periods of ``max_age``, and a reading goes to its
+    own period and the next one. So one point's readings spread over many
+    groups, and each row still meets every reading that may count.
+    """
+    width = max(float(max_age), 1.0)
+    period = lambda t: F.floor(F.col(t) / width)
+    reading = F.struct("timestamp", F.col("batch_id").alias("weather_batch_id"),
+                       "temperature", "precipitation", "wind_speed", "clouds")
+    weather = readings.select("lat", "lon", F.explode(F.array(period("timestamp"), period("timestamp") + 1)).alias("period"),
+                              F.col("timestamp").alias("at"), F.col("batch_id").alias("id"), reading.alias("reading"))
+    rows = history.select("lat", "lon", period("received_at").alias("period"),
+                          F.col("received_at").alias("at"), F.struct(*history.columns).alias("row"))
+    before = Window.partitionBy("lat", "lon", "period").orderBy("at", F.col("row").isNotNull(), "id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = rows.unionByName(weather, allowMissingColumns=True) \
+        .withColumn("reading", F.last("reading", ignorenulls=True).over(before)).where("row is not null")
+    fresh = F.col("at") - F.col("reading.timestamp") <= float(max_age)
+    return met.select("row.*", F.when(fresh, F.col("reading")).alias("reading"))
+
+
 # Reference SQL (DuckDB) for the history reports, over a view
 # ``status_history`` holding the rows of ``status_history``.
 HOURLY_CITY_UTILIZATION_SQL = """

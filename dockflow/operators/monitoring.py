@@ -1,4 +1,5 @@
-"""Feed-quality monitoring: landing delays and station attribute changes."""
+"""Feed-quality monitoring: landing delays, station attribute changes, stations
+that stopped reporting, and stations without weather readings."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.clock import landing_time, utc_date
 from dockflow.operators.history import QUANTILE_ACCURACY
 from dockflow.operators.merge import last_per_key
+from dockflow.session import ensure_checkpoint_dir
 
 # A document landing more than this long after it was fetched fails the
 # freshness rule of the weather checks.
@@ -64,3 +66,40 @@ def station_changes(records: DataFrame) -> DataFrame:
     for c in ("name", "lat", "lon", "capacity"):
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"previous_{c}"))
     return prev.where(F.col("previous_batch_id").isNotNull() & changed).select(*CHANGE_COLUMNS)
+
+
+def status_staleness(records: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per status document and station, the time since the station last
+    reported, to find stations that stopped reporting.
+
+    A document has a row for every station that its feed (``sources``:
+    ``batch_id``, ``source``) has listed up to its fetch, so a station that
+    vanished stays visible (``listed`` is false). ``last_reported`` is the
+    greatest value seen so far; an older one in a newer document does not
+    lower it.
+    """
+    listed = records.join(sources.distinct(), "batch_id").groupBy("source", "batch_id", "received_at", "station_id") \
+        .agg(F.max("last_reported").alias("reported"))
+    docs = listed.select("source", "batch_id", "received_at").distinct()
+    known = listed.groupBy("source", "station_id").agg(F.min("received_at").alias("first_at"))
+    rows = docs.join(known, "source").where("received_at >= first_at") \
+        .join(listed.select("batch_id", "station_id", "reported", F.lit(True).alias("listed")),
+              ["batch_id", "station_id"], "left")
+    # The default frame takes in all documents fetched at the same moment.
+    so_far = Window.partitionBy("source", "station_id").orderBy("received_at")
+    return rows.select("batch_id", "station_id", "received_at", F.coalesce("listed", F.lit(False)).alias("listed"),
+                       F.max("reported").over(so_far).alias("last_reported")) \
+        .withColumn("seconds_since_report", F.col("received_at") - F.col("last_reported"))
+
+
+def weather_coverage(snapped: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and UTC day, the number of weather readings snapped to the
+    station and their mean distance, to find stations without weather of their
+    own. Every station has a row for each day on which any has a reading."""
+    ensure_checkpoint_dir(snapped.sparkSession)
+    counted = snapped.groupBy("lat", "lon", utc_date(F.col("timestamp")).alias("day")) \
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("distance_km").alias("mean_distance_km")).checkpoint()
+    days = counted.agg(F.collect_set("day")).scalar()
+    return stations.select("lat", "lon", "station_id", F.explode(days).alias("day")) \
+        .join(counted, ["lat", "lon", "day"], "left") \
+        .select("lat", "lon", "station_id", "day", F.coalesce("readings", F.lit(0)).alias("readings"), "mean_distance_km")

@@ -121,6 +121,10 @@ def latest_station_status_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return H.latest_station_status(V.accepted_status_records(tables.status_docs(spark, tables_dir)))
 
 
+def station_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.station_outages(V.accepted_status_records(tables.status_docs(spark, tables_dir)))
+
+
 def current_city_utilization_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_station_status_job(spark, tables_dir)
     return H.current_city_utilization(latest, tables.stations_info(spark, tables_dir))
@@ -185,6 +189,11 @@ def export_json_records_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.schema("batch_id BIGINT, records STRING").json(out)
 
 
+def scan_json_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed station records read back from the exported JSON arrays."""
+    return D.scan_record_arrays(export_json_records_job(spark, tables_dir))
+
+
 def weather_service_publish_job(spark: SparkSession, tables_dir: str,
                                 sink: dict | None = None) -> DataFrame:
     """The weather feed service: guard the request, thin repeated fetches of
@@ -230,3 +239,10 @@ def station_capacity_changes_job(spark: SparkSession, tables_dir: str) -> DataFr
     accepted information documents that list them."""
     from dockflow.operators.monitoring import station_changes
     return station_changes(V.accepted_info_records(tables.info_docs(spark, tables_dir)))
+
+
+def station_status_staleness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time since each station last reported, at every accepted status document."""
+    from dockflow.operators.monitoring import status_staleness
+    docs = tables.status_docs(spark, tables_dir)
+    return status_staleness(V.accepted_status_records(docs), docs.select("batch_id", "source"))
