@@ -73,9 +73,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
+    # The key comes first: beside the lines, it would hash the whole text again for each.
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"),
-        F.posexplode(F.split(text_col, "\n")).alias("line_no", "text"))
+        F.col(text_col).alias("text")).select(
+            "doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
 
     def with_words(rows: DataFrame) -> DataFrame:
         return rows.withColumn("text", F.trim("text", F.lit(BLANKS))).where("text != ''") \
