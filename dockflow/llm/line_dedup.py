@@ -4,8 +4,10 @@ Lines are compared by their words; the edit distance counts inserted, deleted
 and replaced words. The search is a deletion-neighbourhood join: a line has a
 hashed key for each of its words left out, and lines within the bound share
 one. (A line also stands for itself with a gap at each place, which meets the
-lines that have one word more there.) Keys ignore the order of the words left,
-so a distance is verified before a line goes.
+lines that have one word more there.) Keys hold the order of the words left, so
+all lines with the same key are within one word of each other, and each needs
+to meet only the earliest. The distance is still verified before a line goes,
+as hashes can collide.
 
 Most lines have no neighbour, and the join first rules them out: one edited
 word leaves the first or the second half of a line as it was, so only lines
@@ -15,12 +17,15 @@ DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.session import work_dir
 
 BLANKS = " \t\n\x0b\f\r"
+BLOCK = 256
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -34,19 +39,43 @@ def _halves(words: Column, n: Column) -> Column:
     return F.array(*keys)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running_xor(values: Column) -> Column:
+    """XOR of the first 0, 1, 2 ... ``values``. An array is copied to grow, so
+    long ones grow by blocks."""
+    def extended(seen: Column, x: Column) -> Column:
+        return F.concat(seen, F.array(F.element_at(seen, -1).bitwiseXOR(x)))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(values), F.lit(BLOCK)), lambda at: F.slice(values, at, BLOCK))
+    return F.aggregate(blocks, F.array(F.lit(0).cast("long")), lambda seen, block: F.concat(
+        seen, F.slice(F.aggregate(block, F.array(F.element_at(seen, -1)), extended), 2, BLOCK)))
+
+
 def _keys(words: Column, gaps: Column) -> Column:
     """Hashed keys of a line with one word left out, and of the line with a
-    gap at each place where ``gaps`` is true."""
-    hashes = F.transform(words, lambda w: F.shiftrightunsigned(F.xxhash64(w), 24))
-    total = F.aggregate(hashes, F.lit(0).cast("long"), lambda a, x: a + x)
+    gap at each place where ``gaps`` is true.
+
+    A sequence of words hashes to the XOR of its words' hashes, each taken with
+    its place. Leaving a word out moves the later ones up a place: all words
+    are taken as moved, and ``back`` puts the first ``i`` in their place again.
+    """
+    placed = F.transform(words, lambda w, i: F.struct(F.xxhash64(i, w).alias("here"), F.xxhash64(i - 1, w).alias("moved")))
 
     def all_keys(line: Column) -> Column:
-        left_out = F.transform(line["hashes"], lambda h, i: F.xxhash64(i, line["total"] - h))
-        gapped = F.transform(F.sequence(F.lit(0), F.size(line["hashes"])), lambda i: F.xxhash64(i, line["total"]))
+        left_out = F.transform(line["moved"], lambda m, i: F.xxhash64(
+            i, line["all_moved"].bitwiseXOR(F.get(line["back"], i)).bitwiseXOR(m)))
+        whole = line["all_moved"].bitwiseXOR(F.element_at(line["back"], -1))
+        gapped = F.transform(line["back"], lambda _, i: F.xxhash64(i, whole))
         return F.concat(left_out, F.when(gaps, gapped).otherwise(F.array().cast("array<bigint>")))
 
-    packed = F.struct(hashes.alias("hashes"), total.alias("total"))
-    return F.get(F.transform(F.array(packed), all_keys), F.lit(0))
+    return _bound(placed, lambda p: _bound(F.struct(
+        p["moved"].alias("moved"),
+        F.aggregate(p["moved"], F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x)).alias("all_moved"),
+        _running_xor(F.transform(p, lambda x: x["here"].bitwiseXOR(x["moved"]))).alias("back")), all_keys))
 
 
 def _within_one_word(a: Column, b: Column) -> Column:

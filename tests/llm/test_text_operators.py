@@ -111,6 +111,26 @@ def test_repeated_lines(spark):
     assert left[4].text is None and left[5].text == "" and left[None].text == lines[0] and left[1]._row == "x"
 
 
+def test_reordered_lines_do_not_hide_an_earlier_one(spark):
+    """The menu lines are made up for the test."""
+    menus = ["home news sport weather login 12", "home news sport travel maps 7", "news home sport weather login 13",
+             "news home sport weather login 14"]
+    rnd = random.Random(3)
+    lines = menus + [" ".join(rnd.choice("abc") for _ in range(rnd.randrange(5, 8))) for _ in range(250)]
+    long = [str(i) for i in range(600)]
+    lines += [" ".join(x) for x in (long, long[:300] + ["new"] + long[300:], long[1:], long[:598] + ["599", "598"])]
+
+    def near(a: list[str], b: list[str]) -> bool:
+        a, b = sorted((a, b), key=len)
+        at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return len(b) - len(a) < 2 and a[at + (len(a) == len(b)):] == b[at + 1:]
+
+    words = [line.split() for line in lines]
+    expected = {i for i in range(len(words)) if any(near(words[k], words[i]) for k in range(i))}
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert 3 in expected and {r.doc_id for r in found.collect()} == expected
+
+
 def test_quality_measures(spark):
     """Each made-up text has its counts worked out by hand."""
     eight = "a b c d e f g h"
