@@ -13,6 +13,7 @@ of every document, with a random one of each clean document beside it.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,11 +64,12 @@ def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """A fitted network with the words and characters that it knows."""
+    """A fitted network with the words and characters that it knows. Without
+    ``parameters`` it knows nothing, and every text scores 0."""
 
     words: np.ndarray
     chars: np.ndarray
-    parameters: dict[str, np.ndarray]
+    parameters: dict[str, np.ndarray] | None
 
     def index(self, features: np.ndarray) -> np.ndarray:
         return np.stack([_known(self.words, features[:, 0]), _known(self.chars, features[:, 1]),
@@ -90,6 +92,8 @@ class Model:
 
     def score(self, column: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text; 0 for texts without words."""
+        if self.parameters is None:
+            return np.zeros(len(column))
         w, features = _features(column)
         row, start = _windows(w.first)
         best = np.full(len(column), -np.inf)
@@ -151,6 +155,9 @@ def fit_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on up to ``sample_rows`` toxic and as many clean documents of
     ``labels``, drawn by hash, with texts of up to ``SAMPLE_CHARS`` characters.
+
+    Without a toxic or without a clean one there is nothing to tell apart: the
+    model then scores every text 0, and a warning says so.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).where("_id is not null")
     ranked = [known.where(F.col("_toxic") == k).orderBy(F.xxhash64("_id"), "_id").limit(sample_rows) for k in (0, 1)]
@@ -158,7 +165,8 @@ def fit_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         F.broadcast(ranked[0].union(ranked[1])), F.col(id_col) == F.col("_id")).select("_id", text_col, "_toxic")
     rows = sorted(map(tuple, sample.collect()))
     if len({r[2] for r in rows}) < 2:
-        raise ValueError("fitting needs toxic and clean documents")
+        warnings.warn("no toxic or no clean labelled document to fit on: every text scores 0", stacklevel=2)
+        return Model(np.empty(0, np.uint64), np.empty(0, np.uint64), None)
     return fit([r[1] for r in rows], [r[2] for r in rows])
 
 

@@ -75,6 +75,15 @@ def test_gradients_match_differences():
         assert abs((up - down) / 2e-5 - g[k][at]) < 1e-5, k
 
 
+@pytest.mark.parametrize("labelled", [[], [(1, 0), (2, 0)], [(1, 1)]])
+def test_toxicity_without_both_kinds_of_label(spark, labelled):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c"), (3, None)], "doc_id long, text string")
+    with pytest.warns(UserWarning, match="every text scores 0"):
+        model = toxicity.fit_documents(docs, spark.createDataFrame(labelled, "doc_id long, toxic int"))
+    assert sorted(map(tuple, toxicity.score_documents(docs, model).collect())) == [(1, "a b", 0), (2, "c", 0), (3, None, 0)]
+    assert toxicity.score_documents(docs.limit(0), model).count() == 0
+
+
 def test_toxicity_on_held_out_documents(spark):
     """The bad words are made up for the test."""
     rng = np.random.default_rng(5)
