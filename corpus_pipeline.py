@@ -25,9 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those that had nothing
-    else go."""
-    left = line_dedup.drop_repeated_lines(docs)
-    return _recount(left.where(F.trim(F.coalesce("text", F.lit("")), F.lit(line_dedup.BLANKS)) != ""), docs)
+    else go. Null, empty and blank texts repeat nothing and stay."""
+    has_words = F.trim(F.coalesce("text", F.lit("")), F.lit(line_dedup.BLANKS)) != ""
+    left = line_dedup.drop_repeated_lines(docs.withColumn("had_words", has_words))
+    return _recount(left.where(has_words | ~F.col("had_words")), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,9 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 50 words and more of earlier ones; those
-    that had nothing else go."""
+    that had nothing else go. Texts without words stay."""
     left = repeated_passages.remove_repeated_passages(docs, window=50)
-    return _recount(left.where("n_removed < n_words"), docs)
+    return _recount(left.where("n_removed < n_words or n_words = 0"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def _recount(left: DataFrame, docs: DataFrame) -> DataFrame:
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """The columns of ``docs`` with the length of what is left; a null text has
+    none and keeps its number."""
+    return left.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 
 STAGES = [

@@ -10,3 +10,13 @@ def test_empty_tables_give_an_empty_result(spark, scratch):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
     places = corpus_pipeline.run(spark, scratch)
     assert places.count() == 0 and {"doc_id", "sequence_id", "offset"} <= set(places.columns)
+
+
+def test_texts_without_words_stay(spark):
+    copied = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, copied), (2, copied), (3, None), (4, ""), (5, " \n\t"), (6, None)]
+    docs = spark.createDataFrame([(i, text, "en", "made up", 7) for i, text in rows], DOCUMENTS)
+    for stage in (corpus_pipeline.drop_lines, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_passages):
+        left = {r.doc_id: r for r in stage(spark, docs, "").collect()}
+        assert {i: r.text for i, r in left.items()} == {i: text for i, text in rows if i != 2}, stage
+        assert left[3].n_chars == 7
