@@ -8,13 +8,15 @@ bounds that), and each region is joined in the same way until it is small.
 On a whole corpus that alone cannot prune: unrelated documents share next to
 no n-grams, so almost all distances are 1 and every document would be near
 every border. So the corpus is first cut by min-hash: documents meet if they
-agree on one of ``BANDS`` groups of ``BAND_HASHES`` min-hashes, which a pair at
-similarity 0.85 misses with probability 4e-7. Documents that meet, directly or
-through others, form one area, and the metric join links each area exactly.
+agree on one of several bands of min-hashes. There are as many bands as it takes
+for a pair just similar enough to be missed with probability ``MISS_RATE`` at
+most. Documents that meet, directly or through others, form one area, and the
+metric join links each area exactly.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,14 +30,30 @@ from dockflow.llm.groups import in_blocks, sorted_groups
 from dockflow.operators.components import connected_components
 from dockflow.session import work_dir
 
-BANDS = 20
+MISS_RATE = 4e-7
 BAND_HASHES = 4
+MOST_HASHES = 120
 BLOCK_ROWS = 1000
 PIVOTS = 8
 SMALL_REGION = 48
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+def bands_for(percent: int) -> tuple[int, int]:
+    """Number of bands, and of min-hashes in each, for links from ``percent``.
+
+    More hashes in a band let fewer unrelated documents meet but take more
+    bands: it is the most, up to ``BAND_HASHES``, that ``MOST_HASHES`` allow.
+    One hash in a band is always allowed.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent is over 0 and at most 100")
+    for size in range(BAND_HASHES, 0, -1):
+        agree = (percent / 100) ** size
+        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-agree)) if agree < 1 else 1
+        if bands * size <= MOST_HASHES:
+            break
+    return bands, size
 
 
 def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +76,10 @@ def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(column) + 1))
 
 
-def _signatures(n: int):
+def _signatures(n: int, percent: int):
+    n_bands, band_hashes = bands_for(percent)
+    factors = np.random.default_rng(5).integers(1, 2**63, n_bands * band_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text"):
@@ -66,15 +87,15 @@ def _signatures(n: int):
                 size = np.diff(first)
                 used = np.flatnonzero(size)
                 sums = np.zeros((2, len(size)), dtype=np.uint64)
-                bands = np.zeros((len(used), BANDS), dtype=np.uint64)
+                bands = np.zeros((len(used), n_bands), dtype=np.uint64)
                 if len(used):
                     for k, h in enumerate((hashes, words.mix(hashes + np.uint64(1)))):
                         sums[k, used] = np.add.reduceat(h, first[used])
-                    for i, factor in enumerate(_FACTORS):
+                    for i, factor in enumerate(factors):
                         least = np.minimum.reduceat(hashes * factor, first[used])
-                        bands[:, i // BAND_HASHES] = words.mix(bands[:, i // BAND_HASHES] ^ least)
+                        bands[:, i // band_hashes] = words.mix(bands[:, i // band_hashes] ^ least)
                 lists = pa.ListArray.from_arrays(
-                    np.concatenate(([0], np.cumsum(np.where(size > 0, BANDS, 0)))).astype(np.int32),
+                    np.concatenate(([0], np.cumsum(np.where(size > 0, n_bands, 0)))).astype(np.int32),
                     pa.array(bands.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(size), pa.array(sums[0].view(np.int64)),
@@ -163,7 +184,7 @@ def group_documents(docs: DataFrame, n: int, percent: int, id_col: str = "doc_id
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "jaccard-join")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    texts.mapInArrow(_signatures(n), SIGNATURE_SCHEMA).write.parquet(folder)
+    texts.mapInArrow(_signatures(n, percent), SIGNATURE_SCHEMA).write.parquet(folder)
     signed = spark.read.schema(SIGNATURE_SCHEMA).parquet(folder)
 
     usable = signed.where("n_shingles > 0 and doc_id is not null")

@@ -79,6 +79,16 @@ def test_jaccard_groups_match_brute_force(docs):
     assert len(set(group.values())) < len(group)
 
 
+@pytest.mark.parametrize("percent, shared, own", [(50, 20, 10), (80, 40, 5)])
+def test_pairs_at_the_threshold_are_found(spark, percent, shared, own):
+    rows = []
+    for i in range(0, 400, 2):
+        both = [f"s{i}x{k}" for k in range(shared)]
+        rows += [(j, " ".join(both + [f"o{j}x{k}" for k in range(own)])) for j in (i, i + 1)]
+    found = jaccard_join.group_documents(spark.createDataFrame(rows, "doc_id long, text string"), 1, percent).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_region_join_finds_every_connection():
     rng = np.random.default_rng(2)
     centres = [rng.integers(0, 10**6, 100) for _ in range(12)]
