@@ -8,7 +8,7 @@ import pyarrow as pa
 
 _KINDS = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(),
           "string": pa.string(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
-          "array<int>": pa.list_(pa.int32())}
+          "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string())}
 
 
 def to_batch(rows: Iterable[tuple], schema: str) -> pa.RecordBatch:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import (
-    jaccard_join, line_dedup, packing, piece_transducer, quality_rules, repeated_passages, similar_vectors,
-    token_records, toxicity, web_archive)
+    host_reputation, jaccard_join, line_dedup, packing, piece_transducer, quality_rules, repeated_passages,
+    similar_vectors, token_records, toxicity, web_archive, whitening)
 from dockflow.session import work_dir
 from dockflow.sources.tables import table_path
 
 
+# Rules on hosts and paths that come before the reputation of a host.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
@@ -108,3 +112,34 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_file = _tokenizer("piece_bpe_32k.model")
     encoded = piece_transducer.encode_documents(documents(spark, tables_dir), model_file)
     return piece_transducer.describe_encoded(encoded, model_file)
+
+
+def is_junk_page(html: Column) -> Column:
+    """Whether a page has next to no text, or symbols in over a tenth of its
+    words; null without a page."""
+    text = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&\w+;", " ")
+    words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    odd = F.regexp_count(text, F.lit(r"[#*$%|]+[^\x20\x09-\x0D#*$%|]*"))
+    return (words < 50) | (odd * 10 > words)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's url, by rule or by how many pages of its host
+    are junk."""
+    pages = _read(spark, tables_dir, "pages", "page_id long, url string, html string")
+    hosts = host_reputation.rate_hosts(pages.select("url", is_junk_page(F.col("html")).alias("bad")))
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return host_reputation.judge_urls(pages.select("page_id", "url"), hosts, rules) \
+        .select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding.
+
+    Entries are rounded down to 64ths and moved far from zero. Vectors with a
+    null or non-finite entry, or one beyond 2**50, are left out.
+    """
+    vectors = _read(spark, tables_dir, "embeddings", "vec_id long, embedding array<float>, label int")
+    whole = vectors.where(F.forall("embedding", lambda c: F.coalesce(F.abs(c) < 2.0**50, F.lit(False)))).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000).alias("x"))
+    return whitening.whiten(whole, components=16)
