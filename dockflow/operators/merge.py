@@ -12,8 +12,8 @@ Rules of the stored tables:
   gives all of its records in that document; a stored station never changes.
 * ``weather_data`` keeps, per exact point, the reading that landed last.
 
-Every "last per key" here is a hash aggregate of ``max(struct(order, ...))``,
-which combines map-side, so a hot key (one point holding a large share of
+Every "last per key" here is an aggregate of ``max(struct(order, ...))``, which
+combines map-side, so a hot key (one point holding a large share of
 the readings) never lands whole in one task.
 """
 
@@ -76,31 +76,37 @@ def merge_step(stored: DataFrame, doc_records: DataFrame) -> DataFrame:
 
 # -- station information: many documents at once ----------------------------
 
-_FOLD_SCHEMA = T.StructType([*schemas.STATIONS_INFO.fields,
-                             T.StructField("_from_record", T.BooleanType())])
+# Landed ids between which a row stands in the table: it enters with one
+# document and leaves with another. Null: before all documents, and still there.
+HISTORY_SCHEMA = T.StructType([*schemas.STATIONS_INFO.fields,
+                               T.StructField("entered", T.LongType()), T.StructField("left", T.LongType())])
 
 
-def _fold_component(pdf: pd.DataFrame) -> pd.DataFrame:
+def _fold_component(pdf: pd.DataFrame) -> list[tuple]:
     """Apply a component's documents in landing order to its stored rows."""
     stored = pdf[pdf["_stored"]]
-    table = {(r.lat, r.lon): (r, False) for r in stored.itertuples(index=False)}
+    table = {(r.lat, r.lon): (r, None) for r in stored.itertuples(index=False)}
     docs = pdf[~pdf["_stored"]].sort_values(["batch_id", "seq"])
     held = Counter(row.station_id for row, _ in table.values())
-    for _, doc in docs.groupby("batch_id", sort=True):
+    gone = []
+    for landed, doc in docs.groupby("batch_id", sort=True):
         new = [r for r in doc.itertuples(index=False) if not held[r.station_id]]
         for r in new:
             if (r.lat, r.lon) in table:
-                held[table[(r.lat, r.lon)][0].station_id] -= 1
-            table[(r.lat, r.lon)] = (r, True)
+                evicted, entered = table[(r.lat, r.lon)]
+                held[evicted.station_id] -= 1
+                if entered != landed:
+                    gone.append((evicted, entered, landed))
+            table[(r.lat, r.lon)] = (r, landed)
             held[r.station_id] += 1
-    rows = [(r.station_id, r.name, r.lat, r.lon, r.capacity, r.batch_id, r.seq, src)
-            for r, src in table.values()]
-    return pd.DataFrame(rows, columns=[f.name for f in _FOLD_SCHEMA.fields])
+    rows = [*gone, *((r, entered, None) for r, entered in table.values())]
+    return [(r.station_id, r.name, r.lat, r.lon, r.capacity, r.batch_id, r.seq, entered, left) for r, entered, left in rows]
 
 
-def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The station table after applying accepted documents one at a time in
-    ``batch_id`` order, exactly as repeated ``merge_step`` calls would.
+def station_history(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Every row the station table holds at any time while accepted documents
+    apply one at a time in ``batch_id`` order, exactly as repeated ``merge_step``
+    calls would, with the documents it ``entered`` and ``left`` with.
 
     The fold is sequential only within a connected component of the graph
     whose vertices are station ids and points and whose edges are the stored
@@ -110,9 +116,6 @@ def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
     the others are folded in tasks that each take many whole components
     (``mapInPandas`` over partitions sorted by component). A component is
     usually one station at one point.
-
-    Returns the final table with ``_from_record`` (true for rows that came
-    from ``records``); the table changed iff any such row is present.
     """
     def keyed(df: DataFrame, is_stored: bool) -> DataFrame:
         return df.select(*INFO_COLUMNS, F.lit(is_stored).alias("_stored"),
@@ -126,17 +129,33 @@ def apply_info_documents(stored: DataFrame, records: DataFrame) -> DataFrame:
     tagged = rows.join(comps.select(F.col("node").alias("id_v"), F.col("component").alias("comp")), "id_v").checkpoint()
     # Components without incoming records keep their stored rows as they are.
     touched = tagged.where(~F.col("_stored")).select("comp").distinct()
+    never = F.lit(None).cast("bigint")
     unchanged = (tagged.join(touched, "comp", "left_anti")
-                 .select(*INFO_COLUMNS, F.lit(False).alias("_from_record")))
+                 .select(*INFO_COLUMNS, never.alias("entered"), never.alias("left")))
     to_fold = (tagged.join(touched, "comp", "left_semi")
                .repartition("comp").sortWithinPartitions("comp"))
 
     def fold(batches):
         for pdf in complete_groups(batches, ["comp"]):
-            parts = [_fold_component(pdf.iloc[lo:hi]) for lo, hi in group_bounds(pdf, ["comp"])]
-            yield pd.concat(parts, ignore_index=True)
+            rows = [r for lo, hi in group_bounds(pdf, ["comp"]) for r in _fold_component(pdf.iloc[lo:hi])]
+            out = pd.DataFrame(rows, columns=HISTORY_SCHEMA.names)
+            yield out.astype({"entered": "Int64", "left": "Int64"})
+
+    return unchanged.unionByName(to_fold.mapInPandas(fold, schema=HISTORY_SCHEMA))
+
+
+def standing(history: DataFrame) -> DataFrame:
+    """The station table after all documents of a ``station_history``."""
+    return history.where(F.col("left").isNull()).select(*INFO_COLUMNS)
+
 
-    return unchanged.unionByName(to_fold.mapInPandas(fold, schema=_FOLD_SCHEMA))
+def occupied_points(history: DataFrame) -> DataFrame:
+    """The points of a ``station_history`` with the document that first put a
+    station there (-1: stored before all). A station leaves only for another at
+    the same point, so a point stays occupied from then on."""
+    return history.groupBy("lat", "lon").agg(
+        F.min(F.coalesce("entered", F.lit(-1))).alias("entered"),
+        *[F.min_by(c, F.struct("batch_id", "seq")).alias(c) for c in ("station_id", "batch_id", "seq")])
 
 
 # -- station status ---------------------------------------------------------

@@ -1,11 +1,10 @@
 """Batch ingest: validate landed batches, snap weather, merge into versions.
 
-Every job starts from the current version of its table in a
-:class:`~dockflow.sources.store.VersionedTable` (or from the stored table of
-the tables folder when the store has no version yet), applies the landed
-batches above the version's high-water mark in landing order, and writes the
-result as a new version; nothing is written when nothing changed. The store
-lives under ``store_root`` (default: a fresh folder under the cluster's
+Every job starts from the current version of its table in a store (or from the
+stored table of the tables folder when the store has no version yet), applies
+the landed batches that are new to it as if all had come in landing order, and
+writes the result as a new version; nothing is written when nothing changed. The
+store lives under ``store_root`` (default: a fresh folder under the cluster's
 shared folder). Jobs return the table as it now stands.
 """
 
@@ -19,6 +18,7 @@ from dockflow.operators import nearest as N
 from dockflow.operators import validate as V
 from dockflow.session import work_dir
 from dockflow.sources import schemas, tables
+from dockflow.sources.ledger import Ledger
 from dockflow.sources.store import VersionedTable, path_exists
 
 
@@ -66,6 +66,25 @@ def snap_readings(readings: DataFrame, stations: DataFrame,
         "station_id", "distance_km")
 
 
+def snap_readings_in_time(readings: DataFrame, points: DataFrame) -> DataFrame:
+    """``snap_readings`` where each reading meets only the stations of its time.
+
+    ``points`` are places with a station from the document ``entered`` on (see
+    ``operators.merge.occupied_points``). Each requested point is searched once
+    among all of them. Only readings older than the station found, that is near
+    a place that was still without one, are searched again among what stood then.
+    """
+    asked = readings.select("lat", "lon").distinct().withColumn("at", F.lit(2**63 - 1))
+    near = readings.join(N.nearest_station_at(asked, points).drop("at"), ["lat", "lon"]).checkpoint()
+    early = near.where("entered >= batch_id").select(*readings.columns)
+    again = N.nearest_station_at(early.select("lat", "lon", F.col("batch_id").alias("at")), points)
+    found = near.where("entered < batch_id").unionByName(
+        early.join(again.withColumnRenamed("at", "batch_id"), ["lat", "lon", "batch_id"]))
+    return found.select(
+        "temperature", "precipitation", "wind_speed", "clouds", F.col("received_at").alias("timestamp"),
+        F.col("station_lat").alias("lat"), F.col("station_lon").alias("lon"), "batch_id", F.lit(0).cast("bigint").alias("seq"))
+
+
 def snap_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = tables.weather_docs(spark, tables_dir)
     # Points come from the coordinate check alone, which reads no payload.
@@ -94,32 +113,39 @@ def merge_parquet_job(spark: SparkSession, tables_dir: str, b: int | None = None
     return store.read()
 
 
-def apply_info_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
-                    docs: DataFrame) -> bool:
+def info_ledger(spark: SparkSession, root: str) -> Ledger:
+    """The station table and the accepted records it is folded from."""
+    return Ledger(spark, root, {"stations_info": schemas.STATIONS_INFO, "info_records": schemas.STATIONS_INFO})
+
+
+def current_stations(spark: SparkSession, tables_dir: str, ledger: Ledger) -> DataFrame:
+    """The station table of a ledger, or the tables folder's before its first."""
+    return ledger.read("stations_info") if ledger.holds("stations_info") else tables.stations_info(spark, tables_dir)
+
+
+def apply_info_docs(spark: SparkSession, tables_dir: str, ledger: Ledger, docs: DataFrame) -> bool:
     """Apply landed information documents to the station table; write a new
-    version when they add records.
+    version when they change it.
 
     Documents may come in any order and more than once: the accepted records
     are kept beside the table, and the station table is folded from the tables
-    folder's rows and all of them in ``batch_id`` order. Components that no
-    record touches pass through the fold.
+    folder's rows and all of them in ``batch_id`` order. Both change in one
+    commit, so documents applied again after a stop are not taken for known.
     """
-    kept = f"{store.dir}-accepted"
-    known = (spark.read.schema(schemas.STATIONS_INFO).parquet(kept) if path_exists(spark, kept)
-             else spark.createDataFrame([], schemas.STATIONS_INFO))
+    ledger.begin()
+    known = ledger.read("info_records")
     fresh = (V.accepted_info_records(docs).select(*schemas.STATION_INFO_COLUMNS)
-             .join(known.select("batch_id").distinct(), "batch_id", "left_anti")
-             .select(*schemas.STATION_INFO_COLUMNS).checkpoint())
-    if not fresh.isEmpty():
-        fresh.write.mode("append").parquet(kept)
-    elif store.latest() is not None or known.isEmpty():
-        return False
-    base = tables.read_table(spark, tables_dir, store.table)
-    final = M.apply_info_documents(base, known.unionByName(fresh)).checkpoint()
-    if final.where("_from_record").isEmpty():
+             .join(known.select("batch_id").distinct(), "batch_id", "left_anti").checkpoint())
+    if fresh.isEmpty():
         return False
-    store.write(final.drop("_from_record"))
-    return True
+    ledger.write("info_records", fresh)
+    before = current_stations(spark, tables_dir, ledger)
+    after = M.standing(M.station_history(tables.stations_info(spark, tables_dir), ledger.read("info_records"))).checkpoint()
+    changed = not after.exceptAll(before.select(*after.columns)).isEmpty()
+    if changed:
+        ledger.write("stations_info", after, replace=True)
+    ledger.commit()
+    return changed
 
 
 def apply_status_docs(spark: SparkSession, tables_dir: str, store: VersionedTable,
@@ -168,9 +194,9 @@ def ingest_station_information_job(spark: SparkSession, tables_dir: str,
                                    store_root: str | None = None) -> DataFrame:
     """Merge accepted information documents, in landing order, into the
     station table."""
-    store = _store(spark, store_root, "stations_info")
-    apply_info_docs(spark, tables_dir, store, tables.info_docs(spark, tables_dir))
-    return current(spark, tables_dir, store)
+    ledger = info_ledger(spark, f"{store_root or work_dir(spark, 'tables')}/stations")
+    apply_info_docs(spark, tables_dir, ledger, tables.info_docs(spark, tables_dir))
+    return current_stations(spark, tables_dir, ledger)
 
 
 def ingest_station_status_job(spark: SparkSession, tables_dir: str,

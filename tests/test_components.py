@@ -3,7 +3,7 @@
 import random
 
 from dockflow.operators.components import connected_components
-from dockflow.operators.merge import apply_info_documents, merge_step
+from dockflow.operators.merge import merge_step, standing, station_history
 from dockflow.sources import schemas
 
 
@@ -24,5 +24,5 @@ def test_relocation_chain_equals_repeated_merge_steps(spark):
     step = stored
     for d in docs:
         step = merge_step(step, spark.createDataFrame(d, schemas.STATIONS_INFO)).checkpoint()
-    found = apply_info_documents(stored, frame).drop("_from_record")
+    found = standing(station_history(stored, frame))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, step.select(*found.columns).collect()))

@@ -197,7 +197,7 @@ def test_document_fold_equals_one_merge_at_a_time(spark):
             docs.append((sid, f"n{sid}", *points[rng.randint(0, 11)], rng.randint(0, 9), b, q))
     stored_df = spark.createDataFrame(stored, schemas.STATIONS_INFO)
     docs_df = spark.createDataFrame(docs, schemas.STATIONS_INFO)
-    folded = M.apply_info_documents(stored_df, docs_df).drop("_from_record")
+    folded = M.standing(M.station_history(stored_df, docs_df))
     expected = sequential_merges(spark, stored_df, docs)
     assert sorted(tuple(r) for r in folded.collect()) == sorted(tuple(r) for r in expected.collect())
 

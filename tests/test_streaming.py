@@ -1,12 +1,17 @@
 """Streams end equal to their batch forms, also across a stop and restart."""
 
+import math
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.operators import validate as V
 from dockflow.plans import feeds, ingest
 from dockflow.sources import schemas, tables
+from dockflow.sources.ledger import Ledger
 from dockflow.streaming import jobs as S
+from dockflow.streaming.ingest import IncrementalIngest, landed_union
 
 LANDED = ["info_docs", "status_docs", "weather_docs"]
 
@@ -126,37 +131,119 @@ def test_file_layout_does_not_change_the_result(spark, mixed, tmp_path, stream,
     assert sorted(map(str, found.select(columns).collect())) == sorted(map(str, expected.select(columns).collect()))
 
 
-@pytest.mark.parametrize("stop_at", ["_status", "_merge_weather", "commits"])
-def test_incremental_ingest_survives_a_stop_before_its_commit(spark, sf0001, tmp_path, monkeypatch, stop_at):
-    """A stop between two writes leaves no trace: the repeated micro-batch
-    gives the tables and the log of an undisturbed run."""
-    from dockflow.streaming.ingest import IncrementalIngest, landed_union
-
-    batch = landed_union(*[tables.read_table(spark, sf0001, n) for n in LANDED])
-
-    def state(applier):
-        log = rows(applier.log().select("feed", "batch_id", "accepted", "rows_written"))
-        return [log, *[rows(ingest.current(spark, sf0001, t)) for t in (applier.info, applier.status, applier.weather)]]
-
-    whole = IncrementalIngest(spark, sf0001, str(tmp_path / "whole"))
-    whole(batch, 0)
-    stopped = IncrementalIngest(spark, sf0001, str(tmp_path / "stopped"))
-    with monkeypatch.context() as patch:
-        if stop_at == "commits":
-            patch.setattr(IncrementalIngest, "commits", property(lambda self: (_ for _ in ()).throw(OSError("stopped"))))
-            with pytest.raises(OSError):
-                stopped(batch, 0)
-        else:
-            step = getattr(IncrementalIngest, stop_at)
-
-            def stop(self, *args):
-                step(self, *args)
-                raise OSError("stopped")
-            patch.setattr(IncrementalIngest, stop_at, stop)
-            with pytest.raises(OSError):
-                stopped(batch, 0)
+def landed_batch(spark, tables_dir):
+    return landed_union(*[tables.read_table(spark, tables_dir, n) for n in LANDED])
+
+
+def ingest_state(applier):
+    return [rows(applier.log()), *[rows(applier.table(t)) for t in schemas.STORED]]
+
+
+def apply_in_order(spark, tables_dir):
+    """The stored tables and the log after applying every document by itself, in
+    plain Python, with a search of all stations for each reading."""
+    info = {(r.lat, r.lon): r for r in tables.stations_info(spark, tables_dir).collect()}
+    status = tables.stations_status(spark, tables_dir).collect()
+    weather = {(r.lat, r.lon): r for r in tables.weather_data(spark, tables_dir).collect()}
+    known = {r.station_id for r in status}
+    docs = {name: tables.read_table(spark, tables_dir, name) for name in LANDED}
+    records = {}
+    for r in [*V.accepted_info_records(docs["info_docs"]).collect(), *V.accepted_status_records(docs["status_docs"]).collect()]:
+        records.setdefault(r.batch_id, []).append(r)
+    todo = [(r.batch_id, r.feed, r.error, None) for r in V.reject_bad_batches(docs["info_docs"], docs["status_docs"]).collect()]
+    todo += [(r.batch_id, "weather", r.coordinate_error or r.reading_error, r) for r in V.classify_readings(docs["weather_docs"]).collect()]
+    log = []
+    for b, feed, error, reading in sorted(todo, key=lambda t: t[0]):
+        n = 0
+        own = sorted(records.get(b, []), key=lambda r: r.seq)
+        if error is None and feed == "station_information":
+            held = {r.station_id for r in info.values()}
+            info.update({(r.lat, r.lon): r for r in own if r.station_id not in held})
+            n = sum(r.batch_id == b for r in info.values())
+        elif error is None and feed == "station_status":
+            new = [r for r in own if r.station_id not in known]
+            status, known, n = status + new, known | {r.station_id for r in new}, len(new)
+        elif error is None and info:
+            at = min(info, key=lambda p: (distance(reading.lat, reading.lon, *p), info[p].batch_id, info[p].seq))
+            weather[at], n = reading, 1
+        elif error is None:
+            error = "no_stations"
+        log.append((feed, b, error is None, error, n))
+    return (sorted(log), {(r.station_id, *p, r.batch_id, r.seq) for p, r in info.items()},
+            sorted((r.station_id, r.batch_id, r.seq) for r in status), {(*p, r.batch_id, r.temperature) for p, r in weather.items()})
+
+
+def distance(lat1, lon1, lat2, lon2):
+    a, b, c, d = map(math.radians, (lat1, lon1, lat2, lon2))
+    return math.asin(math.sqrt(min(math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2, 1)))
+
+
+def test_any_file_order_equals_one_document_at_a_time(spark, mixed, tmp_path):
+    S.incremental_ingest_job(spark, mixed, work_root=str(tmp_path), max_files_per_trigger=1)
+    found = IncrementalIngest(spark, mixed, str(tmp_path))
+    log, info, status, weather = apply_in_order(spark, mixed)
+    assert sorted(map(tuple, found.log().collect())) == log
+    assert {(r.station_id, r.lat, r.lon, r.batch_id, r.seq) for r in found.table("stations_info").collect()} == info
+    assert sorted((r.station_id, r.batch_id, r.seq) for r in found.table("stations_status").collect()) == status
+    assert {(r.lat, r.lon, r.batch_id, r.temperature) for r in found.table("weather_data").collect()} == weather
+
+
+def test_readings_meet_the_stations_of_their_time(spark):
+    """Made-up points: a station opens beside a requested point at document 50."""
+    at = lambda b, lat, lon: (b, lat, lon, float(b), 1.0, 0.0, 0.0, 0.0)
+    readings = spark.createDataFrame([at(10, 44.0, 10.0), at(60, 44.0, 10.0), at(20, -30.0, 170.0), at(5, 44.2, 10.0)],
+                                     "batch_id long, lat double, lon double, received_at double, temperature double, "
+                                     "precipitation double, wind_speed double, clouds double")
+    points = spark.createDataFrame([("old", 44.3, 10.0, -1, 1, 0), ("new", 44.001, 10.0, 50, 50, 0), ("far", -31.0, 171.0, 15, 15, 0)],
+                                   "station_id string, lat double, lon double, entered long, batch_id long, seq long")
+    snap = lambda p: {r.batch_id: r.lat for r in ingest.snap_readings_in_time(readings, p).collect()}
+    assert snap(points) == {10: 44.3, 60: 44.001, 20: -31.0, 5: 44.3}
+    assert snap(points.where("station_id = 'new'")) == {60: 44.001}
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_after(monkeypatch, writes):
+    """Let a ledger write so many times, commits included, and then stop."""
+    left = [writes]
+    for step in ("write", "commit"):
+        def run(self, *args, _step=getattr(Ledger, step), **kwargs):
+            if not left[0]:
+                raise Stopped
+            left[0] -= 1
+            return _step(self, *args, **kwargs)
+        monkeypatch.setattr(Ledger, step, run)
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, sf0001, tmp_path_factory):
+    whole = IncrementalIngest(spark, sf0001, str(tmp_path_factory.mktemp("whole")))
+    whole(landed_batch(spark, sf0001), 0)
+    return ingest_state(whole)
+
+
+@pytest.mark.parametrize("writes", [1, 4, 8])
+def test_incremental_ingest_survives_a_stop_between_writes(spark, sf0001, tmp_path, monkeypatch, undisturbed, writes):
+    batch = landed_batch(spark, sf0001)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, writes)
+        IncrementalIngest(spark, sf0001, str(tmp_path / "stopped"))(batch, 0)
     again = IncrementalIngest(spark, sf0001, str(tmp_path / "stopped"))
     again(batch, 0)
-    assert state(again) == state(whole)
     again(batch, 1)
-    assert state(again) == state(whole)
+    assert ingest_state(again) == undisturbed
+
+
+@pytest.mark.parametrize("writes", [1, 2])
+def test_station_ingest_survives_a_stop_between_writes(spark, sf0001, tmp_path, monkeypatch, writes):
+    docs = tables.info_docs(spark, sf0001)
+    ledger = ingest.info_ledger(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, writes)
+        ingest.apply_info_docs(spark, sf0001, ledger, docs)
+    assert ingest.apply_info_docs(spark, sf0001, ingest.info_ledger(spark, str(tmp_path)), docs)
+    found = ingest.current_stations(spark, sf0001, ingest.info_ledger(spark, str(tmp_path)))
+    assert rows(found) == rows(ingest.ingest_station_information_job(spark, sf0001))
+    assert not ingest.apply_info_docs(spark, sf0001, ledger, docs)
