@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,3 +177,26 @@ def thin_by_interval(df: DataFrame, keys: list[str], time_col: str = "received_a
     keyed = base.select("*", key_text.alias("_k"))
     return (keyed.join(kept.withColumnRenamed("_tie", tie_col), [*kb, tie_col], "left_semi")
             .drop("_k", "_block"))
+
+
+def thin_by_arrival(df: DataFrame, keys: list[str], interval: float = CACHE_SECONDS) -> DataFrame:
+    """Rows kept when each key's rows are visited in ``batch_id`` order instead,
+    starting from ``last_kept``, the time of a row kept before (or null).
+
+    A row can only be kept if it is later than every row visited before it: an
+    earlier one of that time would have been kept in its place. Among those rows
+    both orders are the same, so ``thin_by_interval`` decides. They are found in
+    blocks of an hour of landing, so no task holds all rows of a key. Keys and
+    ``batch_id`` are not null.
+    """
+    hour_of_landing = F.shiftright("batch_id", 10) / 3_600_000_000
+    due = df.where(F.col("last_kept").isNull() | (F.col("received_at") >= F.col("last_kept") + interval)) \
+        .withColumn("_landed", F.floor(hour_of_landing))
+    earlier = Window.partitionBy(*keys).orderBy("_landed").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = due.groupBy(*keys, "_landed").agg(F.max("received_at").alias("_top")) \
+        .withColumn("_before", F.max("_top").over(earlier)).drop("_top")
+    visited = Window.partitionBy(*keys, "_landed").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    latest = due.join(blocks, [*keys, "_landed"]).withColumn(
+        "_before", F.greatest("_before", F.max("received_at").over(visited)))
+    rising = latest.where(F.col("_before").isNull() | (F.col("received_at") > F.col("_before")))
+    return thin_by_interval(rising.drop("_before", "_landed", "last_kept"), keys, interval=interval)

@@ -12,6 +12,7 @@ from dockflow.sources import schemas, tables
 from dockflow.sources.ledger import Ledger
 from dockflow.streaming import jobs as S
 from dockflow.streaming.ingest import IncrementalIngest, landed_union
+from dockflow.streaming.thinning import ThinnedFetches
 
 LANDED = ["info_docs", "status_docs", "weather_docs"]
 
@@ -79,8 +80,10 @@ def arrival_fold(cands, interval=300.0):
     return sorted(kept)
 
 
-def test_thin_stream_follows_arrival_order(spark, landed, tmp_path):
-    root, _ = landed
+@pytest.mark.parametrize("layout", ["landed", "mixed"])
+def test_thin_stream_follows_arrival_order(spark, layout, tmp_path, request):
+    root = request.getfixturevalue(layout)
+    root = root[0] if layout == "landed" else root
     got = S.thin_readings_stream_job(spark, root, work_root=str(tmp_path / "thin"),
                                      max_files_per_trigger=1)
     cands = feeds.thinning_candidates(tables.weather_docs(spark, root)).collect()
@@ -247,3 +250,14 @@ def test_station_ingest_survives_a_stop_between_writes(spark, sf0001, tmp_path,
     found = ingest.current_stations(spark, sf0001, ingest.info_ledger(spark, str(tmp_path)))
     assert rows(found) == rows(ingest.ingest_station_information_job(spark, sf0001))
     assert not ingest.apply_info_docs(spark, sf0001, ledger, docs)
+
+
+def test_late_fetches_revise_what_was_decided_after_them(spark, tmp_path):
+    """Made-up fetches of two points in three micro-batches, one of them known."""
+    hour = 3_600_000_000 << 10
+    fetches = [(k * hour // 7 + j, "1", str(j), 400.0 * k + (-900.0 if k % 5 == 0 else 150.0 * (k % 3))) for k in range(1, 40) for j in (0, 1)]
+    thinned = ThinnedFetches(spark, str(tmp_path))
+    schema = "batch_id long, latitude string, longitude string, received_at double"
+    for part in (fetches[40:], fetches[1:40:3] + fetches[60:], [f for i, f in enumerate(fetches[:40]) if i % 3 != 1]):
+        thinned(spark.createDataFrame(part, schema), 0)
+    assert sorted(r.batch_id for r in thinned.kept().collect()) == arrival_fold([(f[2], f[3], f[0]) for f in fetches])
