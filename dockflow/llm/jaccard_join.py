@@ -10,8 +10,12 @@ no n-grams, so almost all distances are 1 and every document would be near
 every border. So the corpus is first cut by min-hash: documents meet if they
 agree on one of several bands of min-hashes. There are as many bands as it takes
 for a pair just similar enough to be missed with probability ``MISS_RATE`` at
-most. Documents that meet, directly or through others, form one area, and the
-metric join links each area exactly.
+most. Documents that meet, directly or through others, form one area.
+
+An area can still hold many documents that share a passage and nothing else.
+Two sets that are similar enough also share one of their rarest n-grams, so an
+area is first cut into the documents connected by those; the metric join then
+links each part exactly.
 """
 
 from __future__ import annotations
@@ -130,6 +134,36 @@ class Region:
             self.label[np.isin(self.label, labels)] = labels[0]
         return 1 - common / union
 
+    def parts(self) -> list[np.ndarray]:
+        """Documents that may link, directly or through others.
+
+        With ``n`` n-grams in a set, ``percent`` of them are in any set that it
+        links to, so the two have one of its rarest ``n - percent * n / 100 + 1``
+        in common, rarest in the area and in one order for all.
+        """
+        doc = np.repeat(np.arange(len(self.sets)), self.size)
+        _, gram, often = np.unique(np.concatenate(self.sets), return_inverse=True, return_counts=True)
+        order = np.lexsort((gram, often[gram], doc))
+        place = np.arange(len(doc)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
+        needed = -(-self.size * self.percent // 100)
+        rare = order[(place <= np.repeat(self.size - needed, self.size)) & (often[gram[order]] > 1)]
+        rare = rare[np.argsort(gram[rare], kind="stable")]
+        doc, gram = doc[rare], gram[rare]
+        begin = np.flatnonzero(np.diff(gram, prepend=-1))
+        run = np.repeat(np.arange(len(begin)), np.diff(begin, append=len(gram)))
+        label = np.arange(len(self.sets))
+        while len(begin):
+            least = np.minimum.reduceat(label[doc], begin)[run]
+            after = label.copy()
+            np.minimum.at(after, doc, least)
+            np.minimum.at(after, label[doc], least)
+            after = after[after]
+            if (after == label).all():
+                break
+            label = after
+        order = np.argsort(label, kind="stable")
+        return np.split(order, np.flatnonzero(np.diff(label[order])) + 1)
+
     def join(self, members: np.ndarray) -> None:
         """Link all pairs of ``members`` within reach, except pairs that are
         connected already."""
@@ -167,7 +201,8 @@ def _join_areas(n: int, percent: int):
             order = np.argsort(ids)
             hashes, first = shingle_sets(group["text"].combine_chunks().take(pa.array(order)), n)
             region = Region(hashes, first, percent)
-            region.join(np.arange(len(ids)))
+            for part in region.parts():
+                region.join(part)
             ids = ids[order]
             yield to_batch([(a, b) for a, b in zip(ids.tolist(), ids[region.label].tolist()) if a != b], "a long, b long")
     return run

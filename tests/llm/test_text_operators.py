@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockflow.llm import jaccard_join, line_dedup, quality_rules, repeated_passages
@@ -157,3 +158,17 @@ def test_empty_tables(spark):
     assert jaccard_join.group_documents(none, 5, 80).count() == 0
     assert line_dedup.drop_repeated_lines(none).count() == 0
     assert quality_rules.judge(none).count() == 0
+
+
+def test_documents_that_share_only_a_passage_are_not_compared():
+    rng = np.random.default_rng(2)
+    draw = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 9000, n))
+    passage = draw(80)
+    texts = [f"{draw(60)} {passage}" for _ in range(1500)]
+    texts += [t + " end" for t in texts[:40]]
+    region = jaccard_join.Region(*jaccard_join.shingle_sets(pa.array(texts), 4), percent=85)
+    parts = region.parts()
+    assert sorted(map(len, parts)) == [1] * 1460 + [2] * 40
+    for part in parts:
+        region.join(part)
+    assert region.label.tolist() == [*range(1500), *range(40)]
