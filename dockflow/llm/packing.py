@@ -25,7 +25,7 @@ from dockflow.llm import tokens, words
 from dockflow.llm.batches import to_batch
 from dockflow.session import work_dir
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
