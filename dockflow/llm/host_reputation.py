@@ -146,7 +146,11 @@ def judge_urls(pages: DataFrame, hosts: DataFrame, rules: DataFrame, max_bad_sha
     verdict in place of columns of these names.
     """
     known = hosts.select("host", (F.col("bound") > max_bad_share).alias("_bad_host"))
-    known = known.join(_rules_of_hosts(known, rules), "host", "left")
+    # A stored table of hosts lets Spark split the pages of a large host, or
+    # broadcast the hosts if they are few.
+    folder = work_dir(pages.sparkSession, "host-verdicts")
+    known.join(_rules_of_hosts(known, rules), "host", "left").write.parquet(folder)
+    known = pages.sparkSession.read.parquet(folder)
     placed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     fitting = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])), F.lit(0))
     return placed.join(known, "host", "left").withColumn("_rule", fitting).withColumns({
