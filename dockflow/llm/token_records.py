@@ -33,7 +33,7 @@ from dockflow.llm.batches import to_batch
 _LENGTH, _CHECK, _ID = "<Q", "<I", "<?q"
 _ID_BYTES = struct.calcsize(_ID)
 INDEX_SCHEMA = "part int, file string, doc_id long, byte_offset long, byte_size long, first_token long, n_tokens long"
-RECORD_SCHEMA = "part int, doc_id long, first_token long, n_tokens long, ids_crc32 long"
+RECORD_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 def masked_crc(data: bytes) -> int:
@@ -105,15 +105,15 @@ def read_sequences(index: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, uri in zip(batch.column("part").to_pylist(), batch.column("file").to_pylist()):
+            for uri, start in zip(batch.column("file").to_pylist(), batch.column("start").to_pylist()):
                 system, path = files.locate(uri)
-                rows, first = [], 0
+                rows = []
                 with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
                     for payload in read_frames(stream):
                         has_id, doc_id = struct.unpack_from(_ID, payload)
                         ids = np.frombuffer(payload, "<u2", offset=_ID_BYTES)
-                        rows.append((part, doc_id if has_id else None, first, len(ids), zlib.crc32(ids.astype("<u4"))))
-                        first += len(ids)
+                        rows.append((doc_id if has_id else None, start, len(ids), zlib.crc32(ids.astype("<u4"))))
+                        start += len(ids)
                         if len(rows) == 10_000:
                             yield to_batch(rows, RECORD_SCHEMA)
                             rows = []
@@ -122,9 +122,6 @@ def read_sequences(index: DataFrame) -> DataFrame:
 
     per_file = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_file.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    spark = index.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    records = per_file.select("part", "file").repartition(n, "part").mapInArrow(read, RECORD_SCHEMA)
-    return records.join(bases, "part").select(
-        "doc_id", (F.col("base") + F.col("first_token")).alias("start"), "n_tokens", "ids_crc32")
+    starts = per_file.select("part", "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    n = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return starts.repartition(n, "part").mapInArrow(read, RECORD_SCHEMA)

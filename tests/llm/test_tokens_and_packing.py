@@ -32,9 +32,34 @@ def test_transducer_equals_the_library_and_decodes():
     from sentencepiece import SentencePieceProcessor
     name = vocabulary("piece_bpe_32k.model")
     library, own = SentencePieceProcessor(model_file=name), piece_transducer.PieceTransducer(name)
-    for text in ODD:
-        assert own.encode(text).tolist() == library.encode(text), text
-        assert own.decode(own.encode(text)) == text
+    for text, ids in zip(ODD, own.encode_texts(ODD)):
+        assert ids.tolist() == library.encode(text), text
+        assert own.decode(ids) == text
+
+
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
+@pytest.mark.parametrize("merges", [True, False])
+def test_transducer_compiles_rewriting_rules_and_costs(scratch, rules, merges):
+    """Usual models rewrite characters and drop extra spaces; others choose
+    pieces by cost."""
+    from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2 as proto
+    model, written = proto.ModelProto(), proto.ModelProto()
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
+        model.ParseFromString(f.read())
+    written.ParseFromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = written.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    if not merges:
+        model.trainer_spec.model_type = 1
+        for i, piece in enumerate(model.pieces):  # made-up costs without ties
+            piece.score = -8 - 6 * ((i * 2654435761) % 2**32) / 2**32
+    name = f"{scratch}/{rules}-{merges}.model"
+    with open(name, "wb") as f:
+        f.write(model.SerializeToString())
+    library, own = SentencePieceProcessor(model_file=name), piece_transducer.PieceTransducer(name)
+    texts = [*ODD, "  ｶﾞ ﬁ A\u0300  x\t\n y ① ", "각 각", "\u3000", "e\u0301\u0301"]
+    for text, ids in zip(texts, own.encode_texts(texts)):
+        assert ids.tolist() == library.encode(text), text
 
 
 def test_records_round_trip_in_id_order(spark, scratch):
