@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.functions.bands import precipitation_band, temperature_band
 from dockflow.functions.clock import hour_of_day, hour_start, utc_date
 from dockflow.operators.merge import last_per_key
 from dockflow.operators.reports import city_utilization_of, utilization_rate
@@ -118,6 +119,29 @@ def station_outages(records: DataFrame) -> DataFrame:
             .drop("run"))
 
 
+def ridership_by_weather(records: DataFrame, weather: DataFrame, max_gap: float) -> DataFrame:
+    """Bikes taken and returned per kind of weather, from the changes between a
+    station's successive records at most ``max_gap`` seconds apart.
+
+    ``weather`` holds the weather of the later record (batch_id, seq,
+    temperature, precipitation), once for each stored station of its id. Rides
+    that cancel out between two records stay unseen.
+    """
+    rows = last_per_key(records, ["batch_id", "station_id"], [F.col("seq")],
+                        ["batch_id", "station_id", "seq", "received_at", "num_bikes_available"])
+    before = Window.partitionBy("station_id").orderBy("received_at", "batch_id")
+    intervals = rows.select(
+        "batch_id", "seq", (F.col("received_at") - F.lag("received_at").over(before)).alias("seconds"),
+        (F.col("num_bikes_available") - F.lag("num_bikes_available").over(before)).alias("change")) \
+        .where(F.col("seconds") <= float(max_gap))
+    bands = [temperature_band(F.col("temperature")).alias("temp_range"), precipitation_band(F.col("precipitation")).alias("precip_range")]
+    return intervals.join(weather, ["batch_id", "seq"]).groupBy(*bands).agg(
+        F.count("*").alias("intervals"), (F.sum("seconds") / 3600).alias("station_hours"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("bikes_taken"),
+        F.sum(F.greatest(F.col("change"), F.lit(0))).alias("bikes_returned")) \
+        .withColumn("taken_per_hour", F.try_divide("bikes_taken", "station_hours"))
+
+
 def with_latest_reading(history: DataFrame, readings: DataFrame, max_age: float) -> DataFrame:
     """``history`` with ``reading``: the last weather reading fetched at the
     row's exact point up to its ``received_at`` and at most ``max_age`` seconds

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from dockflow.operators import forecast as FC
 from dockflow.operators import history as H
 from dockflow.operators import monitoring as M
+from dockflow.operators import profiles as P
 from dockflow.operators import reports as R
-from dockflow.plans.feeds import status_utilization_history_job
+from dockflow.operators import validate as V
+from dockflow.operators.interpolation import interpolated_weather
+from dockflow.operators.rebalancing import rebalancing_plan
+from dockflow.plans.feeds import station_hour_of_day_utilization_job, status_utilization_history_job
 from dockflow.plans.ingest import snap_weather_job
 from dockflow.session import ensure_checkpoint_dir, work_dir
 from dockflow.sources import tables
@@ -18,6 +22,8 @@ from dockflow.sources import tables
 MAX_AGE = 3600.0
 # Statuses fetched before this moment (2026-06-15T00:00:00Z) train the forecast.
 CUTOFF = 1781481600.0
+# Statuses further apart say little about the rides between them.
+MAX_GAP = 10800.0
 
 
 def weather_point_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +65,31 @@ def utilization_forecast_job(spark: SparkSession, tables_dir: str, cutoff: float
     FC.fit(rows.where(F.col("received_at") < cutoff)).write.parquet(path)
     return FC.forecast(rows.where(F.col("received_at") >= cutoff), spark.read.parquet(path)).select(
         "batch_id", "seq", "received_at", "station_id", "lat", "lon", "utilization_rate", "predicted_utilization")
+
+
+def ridership_by_weather_job(spark: SparkSession, tables_dir: str, max_gap: float = MAX_GAP) -> DataFrame:
+    records = V.accepted_status_records(tables.status_docs(spark, tables_dir))
+    paired = _with_weather(spark, tables_dir, MAX_AGE).where("reading is not null") \
+        .select("batch_id", "seq", "reading.temperature", "reading.precipitation")
+    return H.ridership_by_weather(records, paired, max_gap)
+
+
+def interpolated_weather_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return interpolated_weather(V.valid_readings(tables.weather_docs(spark, tables_dir)), tables.stations_info(spark, tables_dir), k)
+
+
+def rebalancing_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    docs = tables.status_docs(spark, tables_dir)
+    return rebalancing_plan(V.accepted_status_records(docs), docs.select("batch_id", "source"), tables.stations_info(spark, tables_dir))
+
+
+def station_profiles_job(spark: SparkSession, tables_dir: str, k: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Cluster the stations by their typical day. The curves, the clusters and
+    their mean curves are written as Parquet under ``out_dir``; returns the
+    cluster of each station as written."""
+    out = out_dir or work_dir(spark, "profiles")
+    P.daily_curves(station_hour_of_day_utilization_job(spark, tables_dir)).write.parquet(f"{out}/curves")
+    stations, clusters = P.station_profiles(spark.read.schema(P.CURVES).parquet(f"{out}/curves"), k)
+    clusters.write.parquet(f"{out}/clusters")
+    stations.write.parquet(f"{out}/stations")
+    return spark.read.schema(stations.schema).parquet(f"{out}/stations")
