@@ -152,16 +152,17 @@ def fit(texts: list[str], toxic: list[int], seed: int = 1) -> Model:
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Model:
+                  label_col: str = "toxic", sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> Model:
     """Fit on up to ``sample_rows`` toxic and as many clean documents of
-    ``labels``, drawn by hash, with texts of up to ``SAMPLE_CHARS`` characters.
+    ``labels``, drawn by hash. Texts of over ``sample_chars`` characters are not
+    learned from, which bounds what the driver holds; they are scored whole.
 
     Without a toxic or without a clean one there is nothing to tell apart: the
     model then scores every text 0, and a warning says so.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).where("_id is not null")
     ranked = [known.where(F.col("_toxic") == k).orderBy(F.xxhash64("_id"), "_id").limit(sample_rows) for k in (0, 1)]
-    sample = docs.where(F.length(text_col).between(1, SAMPLE_CHARS)).join(
+    sample = docs.where(F.length(text_col).between(1, sample_chars)).join(
         F.broadcast(ranked[0].union(ranked[1])), F.col(id_col) == F.col("_id")).select("_id", text_col, "_toxic")
     rows = sorted(map(tuple, sample.collect()))
     if len({r[2] for r in rows}) < 2:
