@@ -14,6 +14,7 @@ from dockflow.session import ensure_checkpoint_dir
 # A document landing more than this long after it was fetched fails the
 # freshness rule of the weather checks.
 LATE_SECONDS = 3600.0
+DOCUMENT_BLOCKS = 64
 
 DELAY_COLUMNS = ["feed", "day", "documents", "late_documents", "p50_delay", "p90_delay",
                  "max_delay"]
@@ -82,7 +83,12 @@ def status_staleness(records: DataFrame, sources: DataFrame) -> DataFrame:
         .agg(F.max("last_reported").alias("reported"))
     docs = listed.select("source", "batch_id", "received_at").distinct()
     known = listed.groupBy("source", "station_id").agg(F.min("received_at").alias("first_at"))
-    rows = docs.join(known, "source").where("received_at >= first_at") \
+    # Every document meets every station of its feed, so the documents of a feed
+    # are dealt into blocks and its stations go to each.
+    block = F.pmod(F.xxhash64("batch_id"), F.lit(DOCUMENT_BLOCKS)).cast("int")
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(DOCUMENT_BLOCKS - 1)))
+    rows = docs.withColumn("block", block).join(known.select("*", blocks.alias("block")), ["source", "block"]) \
+        .where("received_at >= first_at").drop("block") \
         .join(listed.select("batch_id", "station_id", "reported", F.lit(True).alias("listed")),
               ["batch_id", "station_id"], "left")
     # The default frame takes in all documents fetched at the same moment.

@@ -11,6 +11,7 @@ from dockflow.operators import monitoring as M
 from dockflow.operators import profiles as P
 from dockflow.operators import reports as R
 from dockflow.operators import validate as V
+from dockflow.operators.changepoints import PENALTY, utilization_changepoints
 from dockflow.operators.interpolation import interpolated_weather
 from dockflow.operators.rebalancing import rebalancing_plan
 from dockflow.plans.feeds import station_hour_of_day_utilization_job, status_utilization_history_job
@@ -93,3 +94,7 @@ def station_profiles_job(spark: SparkSession, tables_dir: str, k: int = 4, out_d
     clusters.write.parquet(f"{out}/clusters")
     stations.write.parquet(f"{out}/stations")
     return spark.read.schema(stations.schema).parquet(f"{out}/stations")
+
+
+def utilization_changepoints_job(spark: SparkSession, tables_dir: str, penalty: float = PENALTY) -> DataFrame:
+    return utilization_changepoints(status_utilization_history_job(spark, tables_dir), penalty)

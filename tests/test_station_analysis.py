@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from dockflow.operators import history, interpolation, profiles, rebalancing
+from dockflow.operators import changepoints, history, interpolation, profiles, rebalancing
 
 STATUS = "batch_id long, seq long, received_at double, station_id string, num_bikes_available long"
 
@@ -114,3 +114,25 @@ def test_curves_fill_missing_hours(spark):
     assert found[0].curve == [float(h) if h % 2 == 0 else 11.0 for h in range(24)]
     empty = profiles.station_profiles(spark.createDataFrame([], profiles.CURVES))
     assert [f.count() for f in empty] == [0, 0]
+
+
+def test_changes_equal_a_search_of_all_cuts(spark):
+    rng = np.random.default_rng(9)
+
+    def best_cost(x, penalty):
+        costs = [-penalty]
+        for end in range(1, len(x) + 1):
+            costs.append(min(costs[a] + ((x[a:end] - x[a:end].mean()) ** 2).sum() + penalty for a in range(end)))
+        return costs[-1]
+
+    for n in (1, 2, 30, 80):
+        x = np.repeat(rng.random(8), 10)[:n] + rng.normal(0, 0.1, n)
+        starts = changepoints.cut_series(x, 0.1)
+        pieces = np.split(x, starts[1:])
+        cost = sum(((p - p.mean()) ** 2).sum() for p in pieces) + 0.1 * (len(pieces) - 1)
+        assert starts[0] == 0 and cost == pytest.approx(best_cost(x, 0.1))
+    rows = [("a", 1.0, 2.0, b, 0, float(-b), 0.9 if b < 40 else 0.1) for b in range(80)] + [("a", 1.0, 2.0, 99, 0, 0.5, None)]
+    found = changepoints.utilization_changepoints(spark.createDataFrame(
+        rows, "station_id string, lat double, lon double, batch_id long, seq long, received_at double, utilization_rate double"))
+    assert sorted((r.first_batch_id, r.documents, round(r.avg_utilization, 9), r.previous_utilization and round(r.previous_utilization, 9))
+                  for r in found.collect()) == [(39, 40, 0.9, 0.1), (79, 40, 0.1, None)]

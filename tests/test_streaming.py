@@ -261,3 +261,15 @@ def test_late_fetches_revise_what_was_decided_after_them(spark, tmp_path):
     for part in (fetches[40:], fetches[1:40:3] + fetches[60:], [f for i, f in enumerate(fetches[:40]) if i % 3 != 1]):
         thinned(spark.createDataFrame(part, schema), 0)
     assert sorted(r.batch_id for r in thinned.kept().collect()) == arrival_fold([(f[2], f[3], f[0]) for f in fetches])
+
+
+def test_sketches_follow_the_exact_percentiles(spark, mixed, tmp_path):
+    S.utilization_sketches_job(spark, mixed, work_root=str(tmp_path), max_files_per_trigger=1)
+    found = S.utilization_sketches_job(spark, mixed, work_root=str(tmp_path)).collect()
+    rates = feeds.status_utilization_history_job(spark, mixed).where("utilization_rate is not null").toPandas()
+    own = rates.groupby("station_id")["utilization_rate"].apply(sorted).to_dict()
+    assert {r.station_id: r.records for r in found} == {s: len(x) for s, x in own.items()}
+    for r in found:
+        for rank, value in ((0.5, r.p50), (0.9, r.p90)):
+            x = own[r.station_id]
+            assert sum(v < value for v in x) - 1e-9 <= rank * len(x) <= sum(v <= value for v in x) + 1e-9 + 0.014 * len(x)
