@@ -200,8 +200,9 @@ def weather_service_publish_job(spark: SparkSession, tables_dir: str,
     a point to one per five minutes, publish the kept readings."""
     docs = tables.weather_docs(spark, tables_dir)
     kept = TH.thin_by_interval(thinning_candidates(docs), ["latitude", "longitude"])
-    kept_docs = docs.join(kept.select("batch_id"), "batch_id", "left_semi")
-    return _publish_and_read(spark, P.weather_messages(kept_docs), sink, "weather_service")
+    # Messages are a fraction of the payloads, so they go through the join.
+    messages = P.weather_messages(docs).join(kept.select("batch_id"), "batch_id", "left_semi").select("topic", "value")
+    return _publish_and_read(spark, messages, sink, "weather_service")
 
 
 def _thinned_docs(docs: DataFrame) -> DataFrame:
