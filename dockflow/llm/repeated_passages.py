@@ -193,19 +193,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     def places(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("doc_id", "row_key").agg(F.collect_list("place").alias(name))
 
+    # Sums by key are stored before they are joined back to their rows: a join of
+    # two stored tables can split a key that holds many rows.
     anchors = written(texts.mapInArrow(_find_anchors(window), ANCHOR_SCHEMA), "anchors")
-    shared = anchors.groupBy("anchor").agg(
+    shared = written(anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        (F.min("block") != F.max("block")).alias("varied")).where("low < high").select("anchor", "varied")
-    met = anchors.join(shared, "anchor")
-    index = met.groupBy("block").agg(F.min("doc_id").alias("first"))
+        (F.min("block") != F.max("block")).alias("varied")).where("low < high").select("anchor", "varied"), "shared")
+    met = written(anchors.join(shared, "anchor"), "met")
+    index = written(met.groupBy("block").agg(F.min("doc_id").alias("first")), "index")
     factors = written(met.join(index, "block").where("doc_id > first or varied")
                       .select("doc_id", "row_key", "place", (F.col("doc_id") > F.col("first")).alias("copied")), "factors")
 
     edges = texts.join(places(factors.where("not copied"), "edges"), ["doc_id", "row_key"])
     windows = written(edges.mapInArrow(_hash_windows(window), WINDOW_SCHEMA), "windows")
-    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
-        .where("first < last").select("hash", "first")
+    earliest = written(windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                       .where("first < last").select("hash", "first"), "earliest")
     found = windows.join(earliest, "hash").where("doc_id > first")
 
     marked = keyed.join(places(factors.where("copied"), "copied").join(
