@@ -92,9 +92,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     ``row_key`` (hash of id and text) and ``line_no`` from 0.
 
     Earlier means in a document with a smaller id, or higher up in the same
-    one. Lines count as equal when their words are; lines of ``min_words``
-    words and more also when an earlier one is within one word. Lines without
-    words are never repeats, and neither are lines of rows without an id.
+    one. Lines count as equal when their words are. Two lines that both have
+    ``min_words`` words and more also count when they are within one word;
+    shorter ones say too little for that. Lines without words are never repeats,
+    and neither are lines of rows without an id.
     """
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "line-dedup")
 

@@ -47,6 +47,8 @@ SCHEMA = ("record_id string, record_type string, uri string, refers_to string, "
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
 PAYLOAD_LENGTH = "Payload-Length"
+# What a revisit record has in common with the record that it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 << 20
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -71,6 +73,8 @@ def format_record(row: dict) -> bytes:
     block = _HTTP + (b"" if row["record_type"] == "revisit" else row["payload"] or b"")
     lines = ["WARC/1.1", "WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http;msgtype=response"]
     lines += [f"{HEADERS[c]}: {re.sub(r'[\r\n]+', ' ', value[c])}" for c in HEADERS if value[c] is not None]
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     if row["payload_bytes"] is not None:
         lines.append(f"{PAYLOAD_LENGTH}: {row['payload_bytes']}")
     lines.append(f"Content-Length: {len(block)}")

@@ -15,9 +15,10 @@ def page_records(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
     Of pages with equal payloads of ``min_bytes`` and more, the one with the
     largest id is the response and the others are revisits of it; smaller
-    payloads are all stored. A null html is an empty payload. Digests are
-    aggregated before the join, so a payload that very many pages share meets
-    its group as one row.
+    payloads are all stored. A null html is an empty payload. Pages without an id,
+    and those that share the largest one, are all stored. Digests are aggregated
+    before the join, so a payload that very many pages share meets its group as
+    one row.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     hashed = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("uri"), payload.alias("payload")) \
