@@ -46,10 +46,6 @@ def kind(x: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def is_number(x: Column) -> Column:
-    return kind(x).isin("integer", "number")
-
-
 def as_string(x: Column) -> Column:
     """A JSON string, else NULL."""
     return F.when(kind(x) == "string", F.try_variant_get(x, "$", "string"))

@@ -14,7 +14,7 @@ from dockflow.operators import thinning as TH
 from dockflow.operators import validate as V
 from dockflow.plans import feeds
 from dockflow.sources import schemas, tables
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, norm, rows_of
 
 
 def brute_thin(rows, interval=300.0):
@@ -151,14 +151,18 @@ def test_approx_distinct_locations_close_to_exact(spark, sf001):
         assert abs(r.distinct_points - n) <= 0.05 * n and r.requests == req
 
 
-def test_hourly_city_utilization_sql(spark, sf001):
+@pytest.mark.parametrize("sql, job", [
+    (H.HOURLY_CITY_UTILIZATION_SQL, feeds.hourly_city_utilization_job),
+    (H.STATION_HOUR_OF_DAY_UTILIZATION_SQL, feeds.station_hour_of_day_utilization_job),
+])
+def test_history_reports_match_reference_sql(spark, sf001, sql, job):
     import duckdb
     hist = feeds.status_utilization_history_job(spark, sf001).toPandas()
     con = duckdb.connect()
     con.register("status_history", hist)
-    res = con.execute(H.HOURLY_CITY_UTILIZATION_SQL)
-    expected = sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in res.fetchall())
-    got = rows_of(feeds.hourly_city_utilization_job(spark, sf001))
+    res = con.execute(sql)
+    expected = sorted((tuple(norm(v) for v in r) for r in res.fetchall()), key=lambda t: tuple((x is None, str(x)) for x in t))
+    got = rows_of(job(spark, sf001))
     assert_same_rows(got, expected)
 
 
