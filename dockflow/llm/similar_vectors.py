@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -155,12 +156,15 @@ def link_vectors(vectors: DataFrame, cosine: float, id_col: str = "vec_id", vect
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
+                size = np.asarray(pc.list_value_length(part.column("v")))
                 found = []
-                for v, rep, copies in zip(*(part.column(c).to_pylist() for c in ("v", "rep", "copies"))):
-                    x = np.array(v, dtype=number)
-                    numbers = next(filters[len(x)].passed(_unit(x[None]))) * len(lengths) + lengths[len(x)]
-                    data = x.tobytes()
-                    found += [(f, rep, copies, data) for f in numbers.tolist()]
+                for d in np.unique(size).tolist():
+                    own = part.filter(pa.array(size == d))
+                    x = np.asarray(own.column("v").flatten()).astype(number).reshape(-1, d)
+                    for v, rep, copies, passes in zip(x, own.column("rep").to_pylist(), own.column("copies").to_pylist(),
+                                                      filters[d].passed(_unit(x))):
+                        data = v.tobytes()
+                        found += [(f, rep, copies, data) for f in (passes * len(lengths) + lengths[d]).tolist()]
                 yield to_batch(found, PASSED_SCHEMA)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
