@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.operators import changepoints, history, interpolation, profiles, rebalancing
 
@@ -57,6 +58,15 @@ def test_interpolated_weather_equals_a_search_of_all_points(spark):
             list(np.average([m for _, m in nearest], axis=0, weights=weights)), rel=1e-6)
 
 
+def test_interpolation_sends_no_stations_or_points_through_the_driver(spark):
+    """Files of stations are small, but their rows grow with the hours."""
+    stations = spark.createDataFrame([("s", 44.0, 10.0)], "station_id string, lat double, lon double")
+    points = spark.createDataFrame([(44.0, 10.0, 0)], "point_lat double, point_lon double, hour_start long")
+    pairs = interpolation._with_vector(stations, "lat", "lon", "s").crossJoin(spark.range(2).select(F.lit(0).cast("long").alias("hour_start")))
+    near = interpolation._around(pairs, interpolation._with_vector(points, "point_lat", "point_lon", "p"), 2.0, ["hour_start"])
+    assert "BroadcastHashJoin" not in near._jdf.queryExecution().executedPlan().toString() and near.count() == 2
+
+
 def test_transport_leaves_no_cheaper_detour():
     rng = np.random.default_rng(6)
     for _ in range(40):
