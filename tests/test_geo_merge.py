@@ -222,3 +222,19 @@ def test_ingest_jobs_write_versions_and_skip_replays(spark, sf001, scratch):
 def test_keep_last_per_location_by_arrival(spark, sf001):
     got = feeds.keep_last_per_location_job(spark, sf001)
     assert got.count() == got.select("lat", "lon").distinct().count()
+
+
+def test_stations_that_share_no_point_are_not_folded_one_by_one(spark, monkeypatch):
+    """Later records of such stations change nothing, however many there are. All rows are made up."""
+    def no_rows(batches, keys):
+        assert all(b.empty for b in batches)
+        return iter(())
+
+    monkeypatch.setattr(M, "complete_groups", no_rows)
+    schema = "station_id string, name string, lat double, lon double, capacity long, batch_id long, seq long"
+    stored = spark.createDataFrame([("a", "A", 1.0, 1.0, 5, 1, 0)], schema)
+    records = spark.createDataFrame(
+        [("a", "later", 1.5, 1.0, 6, b, 0) for b in (2, 3)] + [("b", f"{b}-{s}", 2.0, 0.0 if s else -0.0, 7, b, s) for b in (4, 3) for s in (1, 2)]
+        + [("b", "moved", 3.0, 3.0, 7, 4, 5)], schema)
+    found = M.station_history(stored, records).select("name", "entered", "left").collect()
+    assert sorted(map(tuple, found)) == [("3-2", 3, None), ("A", None, None)]
