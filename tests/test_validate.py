@@ -184,3 +184,18 @@ def test_rejection_summary_counts_distinct_batches(spark):
            for r in V.rejection_summary(info, info.limit(0), wx, now=0.0).collect()}
     assert got == {("station_information", "invalid:name"): 1, ("weather", "missing:latitude"): 1,
                    ("weather", "malformed"): 1}
+
+
+def test_verdicts_go_through_long_documents_record_by_record(spark):
+    """The same verdicts as those of a stream, but without a function over the
+    whole list of a document. All documents are made up for the test."""
+    good = '{"station_id": "a", "num_bikes_available": 1, "num_docks_available": 2, "last_reported": 3}'
+    bad = good.replace(": 2", ": -2")
+    texts = [f"[{good}, {good}]", f'[{good}, {bad}, {{"station_id": ""}}]', "[]", "5"]
+    payloads = [f'{{"data": {{"stations": {t}}}}}' for t in texts] + ["no json", None]
+    rows = [(i, 1.0, "s", p) for i, p in enumerate(payloads)]
+    docs = spark.createDataFrame([*rows, rows[1]], "batch_id long, received_at double, source string, payload string")
+    found = V.reject_bad_batches(docs.limit(0), docs)
+    assert "transform(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    streamed = V.station_verdicts(docs, V.FEED_STATUS).distinct().select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, streamed.collect())) and found.count() == 6
