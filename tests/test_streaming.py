@@ -1,11 +1,13 @@
 """Streams end equal to their batch forms, also across a stop and restart."""
 
 import math
+import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.operators import nearest
 from dockflow.operators import validate as V
 from dockflow.plans import feeds, ingest
 from dockflow.sources import schemas, tables
@@ -204,6 +206,32 @@ def test_readings_meet_the_stations_of_their_time(spark):
     assert snap(points.where("station_id = 'new'")) == {60: 44.001}
 
 
+def test_many_readings_of_a_point_meet_few_stations(spark, monkeypatch):
+    """Made-up city: 1,500 stations stood before all, and 60 more open one by one
+    while 400 readings of five points land."""
+    rng = random.Random(3)
+    place = lambda: (44.0 + rng.random() * 0.1, 10.0 + rng.random() * 0.1)
+    stations = [(f"s{i}", *place(), -1 if i < 1500 else (i - 1500) * 10, i, 0) for i in range(1560)]
+    asked = [place() for _ in range(4)] + [(47.0, 10.0)]
+    stations += [("late", asked[0][0] + 1e-5, asked[0][1], 700, 9999, 0), ("later", *asked[0], 800, 9999, 1)]
+    readings = [(b, *asked[b % 5], float(b), 1.0, 0.0, 0.0, 0.0) for b in range(5, 2005, 5) for b in (b + b // 5 % 5,)]
+    compared, pick = [], nearest._pick
+
+    def counted(candidates):
+        compared.append(candidates.count())
+        return pick(candidates)
+    monkeypatch.setattr(nearest, "_pick", counted)
+    found = ingest.snap_readings_in_time(
+        spark.createDataFrame(readings, "batch_id long, lat double, lon double, received_at double, temperature double, "
+                                        "precipitation double, wind_speed double, clouds double"),
+        spark.createDataFrame(stations, "station_id string, lat double, lon double, entered long, batch_id long, seq long"))
+    expected = {b: min((s for s in stations if s[3] < b), key=lambda s: distance(lat, lon, s[1], s[2]))[1:3]
+                for b, lat, lon, *_ in readings}
+    assert {r.batch_id: (r.lat, r.lon) for r in found.collect()} == expected
+    assert len(set(expected.values())) > len(asked)
+    assert sum(compared) < 200
+
+
 class Stopped(Exception):
     pass
 

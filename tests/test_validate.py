@@ -199,3 +199,22 @@ def test_verdicts_go_through_long_documents_record_by_record(spark):
     assert "transform(" not in found._jdf.queryExecution().optimizedPlan().toString()
     streamed = V.station_verdicts(docs, V.FEED_STATUS).distinct().select(*found.columns)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, streamed.collect())) and found.count() == 6
+
+
+def test_only_records_of_copied_documents_are_regrouped(spark, monkeypatch):
+    """Made-up status documents of 20 stations; the third landed three times and
+    the last has a bad record."""
+    def doc(b, bikes=1):
+        records = [{"station_id": f"s{i}", "num_bikes_available": bikes, "num_docks_available": i, "last_reported": b} for i in range(20)]
+        return (b, float(b), "made up", json.dumps({"data": {"stations": records}}))
+    docs = spark.createDataFrame([*map(doc, range(1, 11)), doc(3), doc(3), doc(11, bikes=-1)],
+                                 "batch_id long, received_at double, source string, payload string")
+    regrouped, drop = [], type(docs).dropDuplicates
+
+    def counted(self, *args):
+        regrouped.append(self.count())
+        return drop(self, *args)
+    monkeypatch.setattr(type(docs), "dropDuplicates", counted)
+    found = V.accepted_status_records(docs).collect()
+    assert sorted((r.batch_id, r.seq, r.station_id) for r in found) == sorted((b, i, f"s{i}") for b in range(1, 11) for i in range(20))
+    assert sum(regrouped) == 60
